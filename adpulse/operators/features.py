@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.stats import pearson_p_value, pearson_r
 from adpulse.operators.players import engagement_measures, known_players
 from adpulse.operators.reach import player_view_counts, watchers_by_payer
+from adpulse.functions import sql_fragments as Q
 
 # The features correlated with each other, in report order.
 CORRELATED_FEATURES = (
@@ -131,3 +132,33 @@ def correlation_matrix(features: DataFrame, cols: tuple[str, ...] = CORRELATED_F
 def watch_engagement_correlation(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
     """Pearson r and p-value between engagement and ad-view features, 36 rows."""
     return correlation_matrix(player_features(ad_views, player_days))
+
+
+# DuckDB statements of the same results over tables registered under their
+# names; the tests run them as an independent check of the functions above.
+PLAYER_FEATURES_SQL = f"""
+WITH {Q.FEATURES_CTE}
+SELECT * FROM features
+"""
+
+FEATURE_TOTALS_SQL = f"""
+WITH {Q.FEATURES_CTE}
+SELECT count(*) AS players, count_if(vale_views = 0 AND not_vale_views = 0) AS zero_view_players,
+       CAST(sum(vale_views) AS BIGINT) AS vale_views, CAST(sum(not_vale_views) AS BIGINT) AS not_vale_views
+FROM features
+"""
+
+_SCATTER_SOURCE = f"""{Q.STATS_CTE}, {Q.VIEW_COUNTS_CTE}, {Q.DIMENSION_CTE},
+np AS (
+    SELECT c.vale_views, c.not_vale_views
+    FROM counts c JOIN dim d ON c.player_id = d.player_id WHERE NOT d.is_payer)"""
+
+VIEW_SCATTER_SQL = f"""
+WITH {_SCATTER_SOURCE}
+SELECT not_vale_views, vale_views, count(*) AS players FROM np GROUP BY 1, 2
+"""
+
+VIEW_SCATTER_CAPPED_SQL = f"""
+WITH {_SCATTER_SOURCE}
+SELECT not_vale_views, vale_views, count(*) AS players FROM np WHERE not_vale_views <= 100 GROUP BY 1, 2
+"""

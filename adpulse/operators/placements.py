@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adpulse.functions import labels as L
 from adpulse.functions.measures import money_sum_cents, money_sum_double
 from adpulse.operators.ranking import number_rows
+from adpulse.functions import sql_fragments as Q
 
 DEFAULT_TOP_WATCHERS = 100
 
@@ -149,3 +150,86 @@ def top_watchers(ad_views: DataFrame, n: int = DEFAULT_TOP_WATCHERS) -> DataFram
         "not_vale_views",
         "total_views",
     )
+
+
+# DuckDB statements of the same results over tables registered under their
+# names; the tests run them as an independent check of the functions above.
+REVENUE_BY_REASON_SQL = f"""
+SELECT va_reward_reason AS reason, {Q.MONEY_EXACT} AS revenue_usd
+FROM ad_views GROUP BY va_reward_reason
+"""
+
+PLACEMENT_RANKING_SQL = f"""
+WITH t AS (
+    SELECT {Q.PLACEMENT} AS placement, {Q.MONEY_CENTS} AS revenue_usd, count(revenue_usd) AS views
+    FROM ad_views GROUP BY 1)
+SELECT placement, revenue_usd, views,
+       CAST(row_number() OVER (ORDER BY revenue_usd DESC NULLS LAST, placement ASC NULLS LAST) - 1 AS INTEGER) AS revenue_rank,
+       CAST(row_number() OVER (ORDER BY views DESC NULLS LAST, placement ASC NULLS LAST) - 1 AS INTEGER) AS view_rank
+FROM t
+"""
+
+LABELLED_AD_VIEWS_SQL = f"""
+SELECT date, global_user_id, time_utc, va_reward_reason, revenue_usd,
+       {Q.PLACEMENT} AS placement, {Q.AD_CLASS} AS ad_class,
+       {Q.POSITION} AS position, {Q.TREND_LABEL} AS trend_label
+FROM ad_views
+"""
+
+POSITION_VIEW_COUNTS_SQL = f"""
+SELECT position, count(revenue_usd) AS views
+FROM (SELECT {Q.POSITION} AS position, revenue_usd FROM ad_views)
+WHERE position IS NOT NULL GROUP BY position
+"""
+
+POSITION_VIEW_TOTAL_SQL = f"""
+SELECT CAST(CASE WHEN count_if(({Q.POSITION}) IS NOT NULL) > 0
+            THEN count_if(({Q.POSITION}) IS NOT NULL AND revenue_usd IS NOT NULL) END AS BIGINT) AS views
+FROM ad_views
+"""
+
+DAILY_VIEWS_BY_TREND_LABEL_SQL = f"""
+SELECT date, {Q.TREND_LABEL} AS trend_label, count(va_reward_reason) AS views
+FROM ad_views GROUP BY 1, 2
+"""
+
+POSITION_PERIOD_TOTALS_SQL = f"""
+WITH t AS (SELECT {Q.TREND_LABEL} AS label, va_reward_reason FROM ad_views)
+SELECT CAST(CASE WHEN count_if(label = 'ATTACK') > 0 THEN count_if(label = 'ATTACK' AND va_reward_reason IS NOT NULL) END AS BIGINT) AS attack_views,
+       CAST(CASE WHEN count_if(label = 'DEFENCE') > 0 THEN count_if(label = 'DEFENCE' AND va_reward_reason IS NOT NULL) END AS BIGINT) AS defence_views,
+       CAST(CASE WHEN count_if(label = 'MIDFIELD') > 0 THEN count_if(label = 'MIDFIELD' AND va_reward_reason IS NOT NULL) END AS BIGINT) AS midfield_views
+FROM t
+"""
+
+DAILY_VIEWS_BY_CLASS_SQL = f"""
+SELECT date, {Q.AD_CLASS} AS ad_class, count(*) AS views
+FROM ad_views WHERE va_reward_reason IS NOT NULL GROUP BY 1, 2
+"""
+
+PLACEMENT_DAILY_REVENUE_SQL = f"""
+SELECT date, {Q.PLACEMENT} AS placement, count(revenue_usd) AS views, {Q.MONEY_CENTS} AS revenue_usd
+FROM ad_views GROUP BY 1, 2
+"""
+
+DAILY_VALE_SHARE_SQL = f"""
+WITH t AS (
+    SELECT date, count_if({Q.COUNTED_VALE}) AS vale_views, count_if({Q.COUNTED_NOT_VALE}) AS not_vale_views
+    FROM ad_views GROUP BY date)
+SELECT date, vale_views, not_vale_views,
+       CASE WHEN vale_views + not_vale_views > 0
+            THEN CAST(vale_views AS DOUBLE) / (vale_views + not_vale_views) END AS vale_share
+FROM t
+"""
+
+TOP_WATCHERS_SQL = f"""
+WITH t AS (
+    SELECT global_user_id AS player_id, count_if({Q.COUNTED_VALE}) AS vale_views,
+           count_if({Q.COUNTED_NOT_VALE}) AS not_vale_views
+    FROM ad_views WHERE global_user_id IS NOT NULL AND va_reward_reason IS NOT NULL
+    GROUP BY global_user_id),
+r AS (
+    SELECT CAST(row_number() OVER (ORDER BY vale_views + not_vale_views DESC, player_id) AS INTEGER) AS rank,
+           player_id, vale_views, not_vale_views, vale_views + not_vale_views AS total_views
+    FROM t)
+SELECT * FROM r WHERE rank <= 100
+"""

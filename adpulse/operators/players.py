@@ -16,6 +16,7 @@ from adpulse.functions.measures import (
     avg_rounded_up,
     total_minutes_rounded,
 )
+from adpulse.functions import sql_fragments as Q
 
 PLAYER = "global_user_id"
 COUNTRY = "registration_country_name"
@@ -129,3 +130,55 @@ def daily_auction_players(player_days: DataFrame) -> DataFrame:
 def daily_scout_players(player_days: DataFrame) -> DataFrame:
     """Per date, rows that report a scout-signing count (zeros included)."""
     return player_days.groupBy("date").agg(F.count("in_squad_scout_count").alias("players"))
+
+
+# DuckDB statements of the same results over tables registered under their
+# names; the tests run them as an independent check of the functions above.
+PLAYER_DIMENSION_SQL = f"""
+WITH {Q.DIMENSION_CTE}
+SELECT player_id, is_payer, country FROM dim
+"""
+
+NON_PAYERS_SQL = f"""
+WITH {Q.DIMENSION_CTE}
+SELECT player_id, is_payer, country FROM dim WHERE NOT is_payer
+"""
+
+PLAYER_POPULATION_SQL = f"""
+WITH {Q.DIMENSION_CTE}
+SELECT count(*) AS players, count_if(NOT is_payer) AS non_payers FROM dim
+"""
+
+REGISTRATION_COUNTRIES_SQL = """
+SELECT DISTINCT registration_country_name AS country FROM player_days
+"""
+
+PLAYER_ENGAGEMENT_SQL = f"""
+WITH {Q.ENGAGEMENT_CTE}
+SELECT * FROM eng
+"""
+
+DAILY_ENGAGEMENT_SQL = f"""
+SELECT date, {Q.AVG_MINUTES} AS avg_minutes, {Q.TOTAL_MINUTES} AS total_minutes,
+       {Q.AVG_SESSIONS} AS avg_sessions, count(date) AS players
+FROM player_days GROUP BY date
+"""
+
+SEASON_TRAINING_SQL = """
+SELECT season, season_day, avg(session_count_daily) AS mean_sessions, avg(training_count) AS mean_trainings
+FROM player_days GROUP BY 1, 2
+"""
+
+SEASON_AUCTIONS_SQL = """
+SELECT season, season_day, avg(session_count_daily) AS mean_sessions,
+       avg(in_squad_auction_player_count) AS mean_auction_signings
+FROM player_days GROUP BY 1, 2
+"""
+
+DAILY_AUCTION_PLAYERS_SQL = """
+SELECT date, count(in_squad_auction_player_count) AS players FROM player_days GROUP BY date
+"""
+
+DAILY_SCOUT_PLAYERS_SQL = """
+SELECT date, count(in_squad_scout_count) AS players FROM player_days GROUP BY date
+"""

@@ -93,3 +93,54 @@ def player_country_conflicts(player_days: DataFrame) -> DataFrame:
         )
         .where(F.col("countries") > 1)
     )
+
+
+# DuckDB statements of the same results over tables registered under their
+# names; the tests run them as an independent check of the functions above.
+
+LATE_AD_VIEWS_SQL = """
+WITH t AS (
+    SELECT date, date - CAST(timezone('UTC', time_utc) AS DATE) AS lag_days
+    FROM ad_views WHERE date IS NOT NULL AND time_utc IS NOT NULL)
+SELECT date, count(*) AS rows, count_if(lag_days > 0) AS late_rows, count_if(lag_days < 0) AS early_rows,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM t GROUP BY date
+"""
+
+REPEATED_AD_VIEW_ROWS_SQL = """
+WITH d AS (
+    SELECT date, count(*) AS copies FROM ad_views
+    GROUP BY date, global_user_id, time_utc, va_reward_reason, revenue_usd)
+SELECT date, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS extra_rows
+FROM d GROUP BY date
+"""
+
+REPEATED_PLAYER_DAYS_SQL = f"""
+WITH v AS (
+    SELECT global_user_id, date, count(*) AS copies FROM player_days
+    WHERE global_user_id IS NOT NULL AND date IS NOT NULL
+    GROUP BY {", ".join(PLAYER_DAYS_NAMES)})
+SELECT global_user_id AS player_id, date, CAST(sum(copies) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM v GROUP BY 1, 2 HAVING sum(copies) > 1
+"""
+
+PAYER_FLAG_CHANGES_SQL = """
+WITH t AS (
+    SELECT global_user_id AS player_id,
+           min(date) FILTER (WHERE is_payer_lifetime) AS first_true_date,
+           max(date) FILTER (WHERE NOT is_payer_lifetime) AS last_false_date
+    FROM player_days
+    WHERE global_user_id IS NOT NULL AND date IS NOT NULL AND is_payer_lifetime IS NOT NULL
+    GROUP BY global_user_id)
+SELECT player_id, first_true_date, last_false_date, last_false_date > first_true_date AS reverted
+FROM t WHERE first_true_date IS NOT NULL AND last_false_date IS NOT NULL
+"""
+
+PLAYER_COUNTRY_CONFLICTS_SQL = """
+SELECT global_user_id AS player_id, count(DISTINCT registration_country_name) AS countries,
+       first(registration_country_name ORDER BY date IS NULL, date, registration_country_name) AS kept_country
+FROM player_days
+WHERE global_user_id IS NOT NULL AND registration_country_name IS NOT NULL
+GROUP BY global_user_id HAVING count(DISTINCT registration_country_name) > 1
+"""

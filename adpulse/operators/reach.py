@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from adpulse.functions import labels as L
 from adpulse.operators.joins import skew_split_join
 from adpulse.operators.players import player_dimension
+from adpulse.functions import sql_fragments as Q
 
 PLAYER = "global_user_id"
 ADS = "ADS"
@@ -182,3 +183,94 @@ def non_payer_reach(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
         F.count_if(F.col("exposure") == ADS).alias("watchers"),
         F.count_if(F.col("exposure") == NONE).alias("non_watchers"),
     )
+
+
+# DuckDB statements of the same results over tables registered under their
+# names; the tests run them as an independent check of the functions above.
+PLAYER_VIEW_COUNTS_SQL = f"""
+WITH {Q.STATS_CTE}, {Q.VIEW_COUNTS_CTE}
+SELECT * FROM counts
+"""
+
+WATCHERS_SQL = f"""
+WITH {Q.STATS_CTE}
+SELECT player_id FROM stats WHERE has_reason
+"""
+
+_FLAGS_CTE = f"""{Q.STATS_CTE},
+snap AS (SELECT DISTINCT global_user_id AS player_id FROM player_days WHERE global_user_id IS NOT NULL),
+flags AS (
+    SELECT coalesce(s.player_id, p.player_id) AS player_id,
+           coalesce(s.has_reason, false) AS is_watcher,
+           (p.player_id IS NOT NULL AND s.player_id IS NULL) OR coalesce(s.has_null_reason, false) AS is_non_watcher
+    FROM snap p FULL OUTER JOIN stats s ON p.player_id = s.player_id)"""
+
+NON_WATCHERS_SQL = f"""
+WITH {_FLAGS_CTE}
+SELECT player_id FROM flags WHERE is_non_watcher
+"""
+
+AD_REACH_SQL = f"""
+WITH {_FLAGS_CTE}
+SELECT count_if(is_watcher) AS watchers, count_if(is_non_watcher) AS non_watchers FROM flags
+"""
+
+AD_EXPOSURE_SQL = f"""
+WITH {Q.DIMENSION_CTE}
+SELECT a.global_user_id AS player_id, a.date, a.time_utc,
+       CASE WHEN a.va_reward_reason IS NULL THEN 'NONE' ELSE 'ADS' END AS exposure,
+       coalesce(a.revenue_usd, 0.0) AS revenue_usd, d.is_payer, d.country
+FROM ad_views a LEFT JOIN dim d ON a.global_user_id = d.player_id
+WHERE a.global_user_id IS NOT NULL
+UNION ALL
+SELECT d.player_id, NULL, NULL, 'NONE', 0.0, d.is_payer, d.country
+FROM dim d
+WHERE NOT EXISTS (SELECT 1 FROM ad_views a WHERE a.global_user_id = d.player_id)
+"""
+
+VIEW_TOTALS_SQL = f"""
+WITH {Q.STATS_CTE}, {Q.VIEW_COUNTS_CTE}
+SELECT count(*) AS players, sum(vale_views) AS vale_views, sum(not_vale_views) AS not_vale_views FROM counts
+"""
+
+_WATCHER_ROWS_CTE = f"""{Q.STATS_CTE}, {Q.VIEW_COUNTS_CTE}, {Q.DIMENSION_CTE},
+rows_ AS (
+    SELECT c.player_id, c.vale_views, c.not_vale_views, d.is_payer, d.country
+    FROM counts c JOIN dim d ON c.player_id = d.player_id)"""
+
+WATCHERS_BY_PAYER_SQL = f"""
+WITH {_WATCHER_ROWS_CTE}
+SELECT * FROM rows_
+"""
+
+WATCHER_PAYER_COUNTS_SQL = f"""
+WITH {_WATCHER_ROWS_CTE}
+SELECT count_if(NOT is_payer) AS non_payers, count_if(is_payer) AS payers FROM rows_
+"""
+
+NON_PAYER_VIEWS_BY_COUNTRY_SQL = f"""
+WITH {_WATCHER_ROWS_CTE}
+SELECT country, count(*) AS players, sum(vale_views) AS vale_views, sum(not_vale_views) AS not_vale_views
+FROM rows_ WHERE NOT is_payer GROUP BY country
+"""
+
+_NON_PAYER_PAIRS_CTE = f"""{Q.STATS_CTE}, {Q.DIMENSION_CTE},
+pairs AS (
+    SELECT d.player_id, 'ADS' AS exposure
+    FROM dim d JOIN stats s ON d.player_id = s.player_id
+    WHERE NOT d.is_payer AND s.has_reason
+    UNION
+    SELECT d.player_id, 'NONE' AS exposure
+    FROM dim d LEFT JOIN stats s ON d.player_id = s.player_id
+    WHERE NOT d.is_payer AND (s.player_id IS NULL OR s.has_null_reason))"""
+
+NON_PAYER_EXPOSURE_SQL = f"""
+WITH {_NON_PAYER_PAIRS_CTE}
+SELECT * FROM pairs
+"""
+
+NON_PAYER_REACH_SQL = f"""
+WITH {_NON_PAYER_PAIRS_CTE}
+SELECT count(*) AS pairs, count_if(exposure = 'ADS') AS watchers, count_if(exposure = 'NONE') AS non_watchers
+FROM pairs
+"""

@@ -20,6 +20,7 @@ from adpulse.functions.measures import avg_minutes_rounded, mean_minutes
 from adpulse.operators.features import player_features
 from adpulse.operators.players import earliest_country, known_players, lifetime_payer
 from adpulse.operators.reach import ad_player_stats
+from adpulse.functions import sql_fragments as Q
 
 ADS = "ADS"
 NONE = "NONE"
@@ -149,3 +150,76 @@ def country_watch_summary(ad_views: DataFrame, player_days: DataFrame) -> DataFr
         F.sum("vale_views").cast("bigint").alias("vale_views"),
         F.sum("not_vale_views").cast("bigint").alias("not_vale_views"),
     )
+
+
+# DuckDB statements of the same results over tables registered under their
+# names; the tests run them as an independent check of the functions above.
+WATCH_SEGMENTS_SQL = f"""
+WITH {Q.FEATURES_CTE}
+SELECT player_id, CASE WHEN vale_views + not_vale_views > 0 THEN 'ADS' ELSE 'NONE' END AS segment
+FROM features
+"""
+
+SEGMENTED_PLAYER_DAYS_SQL = f"""
+WITH {Q.SEGMENTED_DAYS_CTE}
+SELECT * FROM seg_days
+"""
+
+_SNAPSHOT_PLAYERS_CTE = f"""{Q.STATS_CTE},
+pp AS (
+    SELECT global_user_id AS player_id,
+           bool_or(is_payer_lifetime) AS is_payer,
+           {Q.EARLIEST_COUNTRY} AS country,
+           {Q.AVG_MINUTES} AS avg_minutes,
+           count(date) AS active_days
+    FROM player_days WHERE global_user_id IS NOT NULL GROUP BY global_user_id),
+players AS (
+    SELECT pp.*, coalesce(s.vale_views, 0) AS vale_views, coalesce(s.not_vale_views, 0) AS not_vale_views,
+           CASE WHEN coalesce(s.vale_views, 0) + coalesce(s.not_vale_views, 0) > 0 THEN 'ADS' ELSE 'NONE' END AS segment
+    FROM pp LEFT JOIN stats s ON pp.player_id = s.player_id)"""
+
+PLAYER_PAYER_SEGMENTS_SQL = f"""
+WITH {_SNAPSHOT_PLAYERS_CTE}
+SELECT player_id, is_payer, segment FROM players
+"""
+
+PAYERS_BY_SEGMENT_SQL = f"""
+WITH {_SNAPSHOT_PLAYERS_CTE}
+SELECT player_id, is_payer, segment FROM players WHERE is_payer
+"""
+
+PAYER_REACH_SQL = f"""
+WITH {_SNAPSHOT_PLAYERS_CTE}
+SELECT count(*) AS payers, count_if(segment = 'ADS') AS watchers, count_if(segment = 'NONE') AS non_watchers
+FROM players WHERE is_payer
+"""
+
+WATCHER_ECONOMY_SQL = f"""
+WITH {Q.SEGMENTED_DAYS_CTE}
+SELECT date, segment, avg(tokens_earned) AS mean_tokens_earned, avg(tokens_spent) AS mean_tokens_spent,
+       avg(tokens_stash) AS mean_tokens_stash, avg(tokens_bought_by_iap) AS mean_tokens_bought,
+       avg(training_count) AS mean_trainings, avg(session_count_daily) AS mean_sessions,
+       avg(playtime_daily) / 60000 AS mean_minutes
+FROM seg_days GROUP BY 1, 2
+"""
+
+SEASON_DAY_SEGMENT_SESSIONS_SQL = f"""
+WITH {Q.SEGMENTED_DAYS_CTE}
+SELECT season, season_day, segment, avg(session_count_daily) AS mean_sessions,
+       avg(playtime_daily) / 60000 AS mean_minutes
+FROM seg_days GROUP BY 1, 2, 3
+"""
+
+PAYER_SEGMENT_ENGAGEMENT_SQL = f"""
+WITH {_SNAPSHOT_PLAYERS_CTE}
+SELECT is_payer, segment, count(*) AS players, avg(coalesce(avg_minutes, 0)) AS mean_avg_minutes,
+       avg(active_days) AS mean_active_days
+FROM players GROUP BY 1, 2
+"""
+
+COUNTRY_WATCH_SUMMARY_SQL = f"""
+WITH {_SNAPSHOT_PLAYERS_CTE}
+SELECT country, count(*) AS players, count_if(is_payer) AS payers, count_if(segment = 'ADS') AS ads_players,
+       CAST(sum(vale_views) AS BIGINT) AS vale_views, CAST(sum(not_vale_views) AS BIGINT) AS not_vale_views
+FROM players GROUP BY country
+"""
