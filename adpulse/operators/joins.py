@@ -2,47 +2,71 @@
 
 In the ad log a single heavy watcher can hold a tenth (or more) of all rows.  A
 sort-merge join sends every row of a key to one task, so that task would do a
-tenth of the whole join.  :func:`skew_split_join` finds the hot keys with one
-frequent-items pass (a bounded sketch: at most ``1 / min_share`` candidates),
-joins the hot rows against a broadcast of just the matching small-side rows -
-a table bounded by the number of candidates when the small side has unique
-keys - and joins the rest normally.  Adaptive execution's skew-join splitting
-stays on as a second line of defence.
+tenth of the whole join.  :func:`salted_join` finds the hot keys - those holding
+at least ``min_share`` of the rows, so at most ``1 / min_share`` of them - with
+one partially-aggregated count per key.  Rows of a hot key get a salt from a
+hash of the row (deterministic, so a retried task salts the same way), and
+only the hot keys' rows of the small side are replicated once per salt.  The
+join key becomes (key, salt): the hot key's rows spread over many tasks, every
+other key keeps salt 0, and each input is scanned once by the join.  Adaptive
+execution's skew-join splitting stays on as a second line of defence.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MIN_SHARE = 0.01
+_SALT = "__salt"
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> list:
-    """Keys that may hold at least ``min_share`` of the rows (false positives allowed)."""
-    row = df.select(key).stat.freqItems([key], support=min_share).first()
-    return [k for k in (row[0] if row else []) if k is not None]
+    """Non-NULL keys holding at least ``min_share`` of the rows of ``df``.
+
+    At most ``1 / min_share`` keys can qualify, which bounds what is collected.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    threshold = max(1, math.ceil(total * min_share))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return [r[0] for r in counts.where(F.col("__n") >= threshold).select(key).collect()]
+
+
+def default_salts(df: DataFrame) -> int:
+    """One salt per shuffle partition of the session."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def skew_split_join(
+def salted_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
     how: str = "left",
     min_share: float = DEFAULT_MIN_SHARE,
     hot: list | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with the hot keys of ``big`` joined by broadcast.
+    """``big.join(small, key, how)`` with the hot keys of ``big`` salted.
 
-    ``small`` must have at most one row per key, which is what bounds the
-    broadcast side.  ``how`` is an inner or a left join (big on the left).
+    ``small`` must have at most one row per key, which bounds the replication
+    to ``len(hot) * salts`` rows.  ``how`` is an inner or a left join (big on
+    the left).  ``hot`` may name the hot keys when they are already known.
     """
     if how not in ("inner", "left", "left_outer"):
-        raise ValueError(f"unsupported join type for a skew split: {how}")
+        raise ValueError(f"unsupported join type for a salted join: {how}")
     keys = hot_keys(big, key, min_share) if hot is None else list(hot)
     if not keys:
         return big.join(small, key, how)
+    n = salts or default_salts(big)
     is_hot = F.coalesce(F.col(key).isin(keys), F.lit(False))
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    row_hash = F.xxhash64(*(F.col(c) for c in big.columns))
+    big_salted = big.withColumn(_SALT, F.when(is_hot, F.pmod(row_hash, F.lit(n))).otherwise(F.lit(0)).cast("int"))
+    small_salted = small.withColumn(
+        _SALT,
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return big_salted.join(small_salted, [key, _SALT], how).drop(_SALT)

@@ -1,10 +1,12 @@
 """Numbering rows in a total order without funnelling them through one task.
 
 ``row_number()`` over a window with no partition key moves every row into a
-single partition.  Instead the rows are range-partitioned by the sort key (a
-distributed sort), numbered inside each range partition, and shifted by the
-number of rows in all earlier partitions.  Only one row per partition - a
-table whose size is bounded by the partition count - is broadcast.
+single partition.  Instead the rows are sorted globally (range-partitioned by
+the sort key), and ``monotonically_increasing_id`` - which encodes the
+partition index in its upper bits and the row's position inside the partition
+in its lower 33 bits - gives each row its place within its range.  Adding the
+number of rows in all earlier partitions gives the global number.  Only one
+row per partition, a table bounded by the partition count, is broadcast.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOW_BITS = (1 << 33) - 1
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:
     """Add column ``name`` numbering rows from ``start`` in ``order``.
@@ -20,14 +24,14 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -
     deterministic.
     """
     part, local, size, offset = "__part", "__local", "__size", "__offset"
-    ranged = df.orderBy(*order).withColumn(part, F.spark_partition_id())
-    numbered = ranged.withColumn(
-        local, F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    ident = F.monotonically_increasing_id()
+    ranged = df.orderBy(*order).select(
+        "*", F.shiftright(ident, 33).alias(part), ident.bitwiseAND(F.lit(_LOW_BITS)).alias(local)
     )
-    sizes = numbered.groupBy(part).agg(F.max(local).alias(size))
+    sizes = ranged.groupBy(part).agg((F.max(local) + 1).alias(size))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(part, F.coalesce(F.sum(size).over(before), F.lit(0)).alias(offset))
-    return numbered.join(F.broadcast(offsets), part).select(
+    return ranged.join(F.broadcast(offsets), part).select(
         *df.columns,
-        (F.col(offset) + F.col(local) - 1 + start).cast("int").alias(name),
+        (F.col(offset) + F.col(local) + start).cast("int").alias(name),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import labels as L
-from adpulse.operators.joins import skew_split_join
+from adpulse.operators.joins import salted_join
 from adpulse.operators.players import player_dimension
 from adpulse.functions import sql_fragments as Q
 
@@ -98,7 +98,7 @@ def ad_exposure(
     """Every ad row with its player's payer flag and country, plus a 'NONE' row per snapshot player without ads.
 
     The row-level join of the ad log to the player dimension is the one place
-    where the heavy watcher is a hot key, so it goes through a skew split.
+    where the heavy watcher is a hot key, so its rows are salted.
     """
     dim = player_dimension(player_days)
     ads = ad_views.where(F.col(PLAYER).isNotNull()).select(
@@ -108,7 +108,7 @@ def ad_exposure(
         F.when(F.col(L.REASON).isNull(), F.lit(NONE)).otherwise(F.lit(ADS)).alias("exposure"),
         F.coalesce(F.col(L.REVENUE), F.lit(0.0)).alias("revenue_usd"),
     )
-    with_dim = skew_split_join(ads, dim, "player_id", "left", hot=hot_players)
+    with_dim = salted_join(ads, dim, "player_id", "left", hot=hot_players)
     ad_players = ad_views.where(F.col(PLAYER).isNotNull()).select(
         F.col(PLAYER).alias("player_id")
     ).distinct()

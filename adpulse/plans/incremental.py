@@ -74,12 +74,23 @@ def date_batches(df: DataFrame, column: str = "date") -> list[str]:
 
 
 def batch_rows(df: DataFrame, key: str, column: str = "date") -> DataFrame:
-    """Rows of one date batch (a filter the Parquet scan can skip row groups with)."""
+    """Rows of one date batch; on a date-partitioned table the filter prunes partitions."""
     if key == NULL_BATCH:
         return df.where(F.col(column).isNull())
     return df.where(F.col(column) == F.lit(key).cast("date"))
 
 
+def stage_by_date(spark: SparkSession, df: DataFrame, path: str, column: str = "date") -> DataFrame:
+    """Write ``df`` once as a table partitioned by date and read it back.
+
+    Replaying a whole table as daily batches would otherwise rescan all of it
+    for every day.  The rebalance hint lets adaptive execution split a date
+    that holds a large share of the rows across several writers.
+    """
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _player_rows(snapshot: DataFrame) -> DataFrame:
     # Per-player partial state of one snapshot batch.
     c = F.col("registration_country_name")
