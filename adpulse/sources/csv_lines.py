@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One field: a fully quoted value (ending at a comma or the line end), or any
-# run of characters up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field after its leading comma: a fully quoted value (ending at a comma or
+# the line end), or any run of characters up to the next comma.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 _QUOTED = r'(?s)^"(?:[^"]|"")*"$'
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -32,8 +32,13 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the raw (still quoted) fields of a CSV line."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """Array of the raw (still quoted) fields of a CSV line.
+
+    A comma is put in front of the line so that every field, the first one
+    included, is matched together with the comma that opens it; no match is
+    ever empty, which keeps the regex scan from skipping a leading empty field.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
