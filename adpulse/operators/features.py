@@ -134,6 +134,18 @@ def watch_engagement_correlation(ad_views: DataFrame, player_days: DataFrame) ->
     return correlation_matrix(player_features(ad_views, player_days))
 
 
+def pearson_tests(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """r and two-sided p-value for every ordered pair of different features (30 rows)."""
+    return watch_engagement_correlation(ad_views, player_days).where(
+        F.col("var_x") != F.col("var_y")
+    ).select("var_x", "var_y", "r", "p_value")
+
+
+def feature_correlation_matrix(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """The full Pearson matrix with its diagonal (36 rows): the data behind a heatmap."""
+    return watch_engagement_correlation(ad_views, player_days).select("var_x", "var_y", "r")
+
+
 # DuckDB statements of the same results over tables registered under their
 # names; the tests run them as an independent check of the functions above.
 PLAYER_FEATURES_SQL = f"""

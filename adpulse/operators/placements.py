@@ -55,6 +55,31 @@ def placement_ranking(ad_views: DataFrame) -> DataFrame:
     return number_rows(by_revenue, _rank_order("views", "placement"), "view_rank")
 
 
+def collapse_featured_reasons(ad_views: DataFrame) -> DataFrame:
+    """Every ad row with its placement: 'VALE' for featured reasons, else the reason."""
+    return ad_views.withColumn("placement", L.placement())
+
+
+def classify_ad_views(ad_views: DataFrame) -> DataFrame:
+    """Every ad row with its ad class, 'VALE' or 'NOT_VALE' (NULL for a NULL reason)."""
+    return ad_views.withColumn("ad_class", L.ad_class())
+
+
+def position_views(ad_views: DataFrame) -> DataFrame:
+    """Ad rows whose reason starts with a squad position, labelled with it."""
+    return ad_views.withColumn("position", L.position()).where(F.col("position").isNotNull())
+
+
+def placement_revenue_rank(ad_views: DataFrame) -> DataFrame:
+    """Placements by revenue (cents, half-up), ranked from 0, highest first."""
+    return placement_ranking(ad_views).select("placement", "revenue_usd", F.col("revenue_rank").alias("rank"))
+
+
+def placement_view_rank(ad_views: DataFrame) -> DataFrame:
+    """Placements by views with revenue, ranked from 0, most first."""
+    return placement_ranking(ad_views).select("placement", "views", F.col("view_rank").alias("rank"))
+
+
 def position_view_counts(ad_views: DataFrame) -> DataFrame:
     """Views with revenue per squad position, for reasons starting with a position."""
     return (
@@ -221,6 +246,26 @@ SELECT date, vale_views, not_vale_views,
 FROM t
 """
 
+COLLAPSED_REASONS_SQL = f"""
+SELECT *, {Q.PLACEMENT} AS placement FROM ad_views
+"""
+
+CLASSIFIED_AD_VIEWS_SQL = f"""
+SELECT *, {Q.AD_CLASS} AS ad_class FROM ad_views
+"""
+
+POSITION_LABELLED_ROWS_SQL = f"""
+SELECT * FROM (SELECT *, {Q.POSITION} AS position FROM ad_views) WHERE position IS NOT NULL
+"""
+
+PLACEMENT_REVENUE_RANK_SQL = f"""
+SELECT placement, revenue_usd, revenue_rank AS rank FROM ({PLACEMENT_RANKING_SQL})
+"""
+
+PLACEMENT_VIEW_RANK_SQL = f"""
+SELECT placement, views, view_rank AS rank FROM ({PLACEMENT_RANKING_SQL})
+"""
+
 TOP_WATCHERS_SQL = f"""
 WITH t AS (
     SELECT global_user_id AS player_id, count_if({Q.COUNTED_VALE}) AS vale_views,

@@ -121,6 +121,62 @@ def watcher_economy_comparison(ad_views: DataFrame, player_days: DataFrame) -> D
     )
 
 
+# Daily per-segment means of one snapshot metric: output column and its input.
+SEGMENT_METRICS = {
+    "mean_tokens_earned": "tokens_earned",
+    "mean_tokens_spent": "tokens_spent",
+    "mean_tokens_stash": "tokens_stash",
+    "mean_tokens_bought": "tokens_bought_by_iap",
+    "mean_trainings": "training_count",
+    "mean_sessions": "session_count_daily",
+}
+
+
+def daily_mean_by_segment(ad_views: DataFrame, player_days: DataFrame, metric: str) -> DataFrame:
+    """Daily mean of one metric per segment; ``metric`` is an output name of the economy comparison."""
+    days = segmented_player_days(ad_views, player_days)
+    if metric == "mean_minutes":
+        value = mean_minutes("playtime_daily")
+    else:
+        value = F.avg(SEGMENT_METRICS[metric])
+    return days.groupBy("date", "segment").agg(value.alias(metric))
+
+
+def segment_tokens_earned(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Daily mean tokens earned per segment."""
+    return daily_mean_by_segment(ad_views, player_days, "mean_tokens_earned")
+
+
+def segment_tokens_spent(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Daily mean tokens spent per segment."""
+    return daily_mean_by_segment(ad_views, player_days, "mean_tokens_spent")
+
+
+def segment_tokens_stash(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Daily mean end-of-day token balance per segment."""
+    return daily_mean_by_segment(ad_views, player_days, "mean_tokens_stash")
+
+
+def segment_tokens_bought(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Daily mean tokens bought in-app per segment."""
+    return daily_mean_by_segment(ad_views, player_days, "mean_tokens_bought")
+
+
+def segment_trainings(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Daily mean trainings per segment."""
+    return daily_mean_by_segment(ad_views, player_days, "mean_trainings")
+
+
+def segment_sessions(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Daily mean sessions per segment."""
+    return daily_mean_by_segment(ad_views, player_days, "mean_sessions")
+
+
+def segment_playtime(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Daily mean minutes played per segment (not rounded)."""
+    return daily_mean_by_segment(ad_views, player_days, "mean_minutes")
+
+
 def season_day_segment_sessions(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
     """Mean sessions and minutes per season day and segment."""
     days = segmented_player_days(ad_views, player_days)
@@ -203,6 +259,22 @@ SELECT date, segment, avg(tokens_earned) AS mean_tokens_earned, avg(tokens_spent
 FROM seg_days GROUP BY 1, 2
 """
 
+SEGMENT_METRIC_SQL = {
+    name: f"""
+WITH {Q.SEGMENTED_DAYS_CTE}
+SELECT date, segment, {expr} AS {name} FROM seg_days GROUP BY 1, 2
+"""
+    for name, expr in {
+        "mean_tokens_earned": "avg(tokens_earned)",
+        "mean_tokens_spent": "avg(tokens_spent)",
+        "mean_tokens_stash": "avg(tokens_stash)",
+        "mean_tokens_bought": "avg(tokens_bought_by_iap)",
+        "mean_trainings": "avg(training_count)",
+        "mean_sessions": "avg(session_count_daily)",
+        "mean_minutes": "avg(playtime_daily) / 60000",
+    }.items()
+}
+
 SEASON_DAY_SEGMENT_SESSIONS_SQL = f"""
 WITH {Q.SEGMENTED_DAYS_CTE}
 SELECT season, season_day, segment, avg(session_count_daily) AS mean_sessions,

@@ -317,3 +317,73 @@ def player_days_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_days_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`adpulse.operators.loads.player_days_load_audit` on the raw export lines."""
     return loads.player_days_load_audit(read_player_day_lines(spark, table_path(data_dir, "player_day_lines")))
+
+
+def collapse_featured_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.placements.collapse_featured_reasons` on the ad log."""
+    return placements.collapse_featured_reasons(ad_views(spark, data_dir))
+
+
+def classify_ad_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.placements.classify_ad_views` on the ad log."""
+    return placements.classify_ad_views(ad_views(spark, data_dir))
+
+
+def position_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.placements.position_views` on the ad log."""
+    return placements.position_views(ad_views(spark, data_dir))
+
+
+def placement_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.placements.placement_revenue_rank` on the ad log."""
+    return placements.placement_revenue_rank(ad_views(spark, data_dir))
+
+
+def placement_view_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.placements.placement_view_rank` on the ad log."""
+    return placements.placement_view_rank(ad_views(spark, data_dir))
+
+
+def pearson_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.features.pearson_tests` on the ad log and the daily snapshot."""
+    return features.pearson_tests(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.features.feature_correlation_matrix` on the ad log and the daily snapshot."""
+    return features.feature_correlation_matrix(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def segment_tokens_earned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.segment_tokens_earned` on the ad log and the daily snapshot."""
+    return segments.segment_tokens_earned(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def segment_tokens_spent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.segment_tokens_spent` on the ad log and the daily snapshot."""
+    return segments.segment_tokens_spent(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def segment_tokens_stash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.segment_tokens_stash` on the ad log and the daily snapshot."""
+    return segments.segment_tokens_stash(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def segment_tokens_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.segment_tokens_bought` on the ad log and the daily snapshot."""
+    return segments.segment_tokens_bought(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def segment_trainings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.segment_trainings` on the ad log and the daily snapshot."""
+    return segments.segment_trainings(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def segment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.segment_sessions` on the ad log and the daily snapshot."""
+    return segments.segment_sessions(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def segment_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.segment_playtime` on the ad log and the daily snapshot."""
+    return segments.segment_playtime(ad_views(spark, data_dir), player_days(spark, data_dir))

@@ -66,6 +66,18 @@ CASES = {
     "repeated_player_days": (jobs.repeated_player_days, quality.REPEATED_PLAYER_DAYS_SQL),
     "payer_flag_changes": (jobs.payer_flag_changes, quality.PAYER_FLAG_CHANGES_SQL),
     "player_country_conflicts": (jobs.player_country_conflicts, quality.PLAYER_COUNTRY_CONFLICTS_SQL),
+    "collapse_featured_reasons": (jobs.collapse_featured_reasons, placements.COLLAPSED_REASONS_SQL),
+    "classify_ad_views": (jobs.classify_ad_views, placements.CLASSIFIED_AD_VIEWS_SQL),
+    "position_views": (jobs.position_views, placements.POSITION_LABELLED_ROWS_SQL),
+    "placement_revenue_rank": (jobs.placement_revenue_rank, placements.PLACEMENT_REVENUE_RANK_SQL),
+    "placement_view_rank": (jobs.placement_view_rank, placements.PLACEMENT_VIEW_RANK_SQL),
+    "segment_tokens_earned": (jobs.segment_tokens_earned, segments.SEGMENT_METRIC_SQL["mean_tokens_earned"]),
+    "segment_tokens_spent": (jobs.segment_tokens_spent, segments.SEGMENT_METRIC_SQL["mean_tokens_spent"]),
+    "segment_tokens_stash": (jobs.segment_tokens_stash, segments.SEGMENT_METRIC_SQL["mean_tokens_stash"]),
+    "segment_tokens_bought": (jobs.segment_tokens_bought, segments.SEGMENT_METRIC_SQL["mean_tokens_bought"]),
+    "segment_trainings": (jobs.segment_trainings, segments.SEGMENT_METRIC_SQL["mean_trainings"]),
+    "segment_sessions": (jobs.segment_sessions, segments.SEGMENT_METRIC_SQL["mean_sessions"]),
+    "segment_playtime": (jobs.segment_playtime, segments.SEGMENT_METRIC_SQL["mean_minutes"]),
     "stream_daily_position_views": (streams.stream_daily_position_views, placements.DAILY_VIEWS_BY_TREND_LABEL_SQL),
     "stream_placement_totals": (streams.stream_placement_totals, streams.PLACEMENT_RUNNING_TOTALS_SQL),
     "stream_daily_watchers": (streams.stream_daily_watchers, streams.DAILY_WATCHERS_SQL),
