@@ -80,15 +80,24 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+def field_texts(line: Column) -> Column:
+    """Array of the unquoted field texts of a line (NULL for empty fields).
+
+    One lambda unquotes every field, which keeps the generated code small
+    however many columns the export has.
+    """
+    return F.transform(split_fields(line), unquote)
+
+
 def parse_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
     """Typed rows for every data line (all lines but line 1), keyed by file_name and line_no."""
     fields = lines.where(F.col("line_no") != 1).select(
-        "file_name", "line_no", split_fields(F.col("line")).alias("__fields")
+        "file_name", "line_no", field_texts(F.col("line")).alias("__texts")
     )
     texts = fields.select(
         "file_name",
         "line_no",
-        *(unquote(_field(F.col("__fields"), i)).alias(f"__t{i}") for i in range(len(columns))),
+        *(_field(F.col("__texts"), i).alias(f"__t{i}") for i in range(len(columns))),
     )
     return texts.select(
         "file_name",
@@ -106,14 +115,14 @@ def audit_lines(
         "file_name",
         "line_no",
         "line",
-        split_fields(F.col("line")).alias("__fields"),
+        field_texts(F.col("line")).alias("__texts"),
     )
     texts = split.select(
         "file_name",
         "line_no",
         "line",
-        F.size("__fields").alias("__n"),
-        *(unquote(_field(F.col("__fields"), i)).alias(f"__t{i}") for i in range(width)),
+        F.size("__texts").alias("__n"),
+        *(_field(F.col("__texts"), i).alias(f"__t{i}") for i in range(width)),
     )
     # One flag per typed column: a value is present but does not parse.
     checks = [
