@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from adpulse.sources.files import HadoopFiles
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -32,40 +34,6 @@ class Commit:
     batches: tuple[str, ...]
 
 
-class _Files:
-    """Minimal file access through the session's Hadoop configuration."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._io = jvm.org.apache.commons.io.IOUtils
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def names(self, folder: str) -> list[str]:
-        p = self._path(folder)
-        if not self._fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(p)]
-
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            return self._io.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def write_text_atomically(self, path: str, text: str) -> None:
-        final = self._path(path)
-        tmp = self._path(final.getParent(), f".{final.getName()}.{uuid.uuid4().hex}.tmp")
-        stream = self._fs.create(tmp, False)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-        if not self._fs.rename(tmp, final):
-            raise RuntimeError(f"could not publish {path}; another writer committed it first")
-
-
 class StoredTable:
     """A versioned Parquet table under ``root`` with its commit log."""
 
@@ -73,7 +41,7 @@ class StoredTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._files = _Files(spark, self.root)
+        self._files = HadoopFiles(spark, self.root)
 
     @property
     def log_dir(self) -> str:

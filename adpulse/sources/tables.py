@@ -8,11 +8,10 @@ values into NULL.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.schemas import AD_VIEWS_SCHEMA, LINES_SCHEMA, PLAYER_DAYS_SCHEMA
+from adpulse.sources.files import HadoopFiles
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,11 +58,11 @@ def read_player_days_csv(spark: SparkSession, path: str) -> DataFrame:
     return _csv(spark, path, PLAYER_DAYS_SCHEMA)
 
 
-def _stream_path(path: str) -> str:
-    # A file stream watches a folder; a single file is watched through a glob
-    # that matches only itself.
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+def _stream_path(spark: SparkSession, path: str) -> str:
+    # A file stream watches a folder (or a glob); a single file is watched
+    # through a glob that matches only itself.
+    if not any(ch in path for ch in "*?[{") and HadoopFiles(spark, path).is_file(path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return f"{folder}/[{name[0]}]{name[1:]}"
     return path
 
@@ -75,7 +74,7 @@ def stream_ad_views(
     reader = spark.readStream.schema(AD_VIEWS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(path))
+    return reader.parquet(_stream_path(spark, path))
 
 
 def stream_player_days(
@@ -85,4 +84,4 @@ def stream_player_days(
     reader = spark.readStream.schema(PLAYER_DAYS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(path))
+    return reader.parquet(_stream_path(spark, path))
