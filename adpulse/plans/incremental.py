@@ -10,10 +10,12 @@ Two jobs:
   per-player counts.  Sums are not idempotent, so the commit log records which
   batches each version contains: a restart neither skips nor repeats a batch.
 
-Each batch is one Spark job: aggregate the batch per player (partial
-aggregation absorbs the heavy watcher), union it with the stored version,
-re-aggregate per player and write the result as the next version.  Reading the
-stored version back from files cuts the lineage at every batch.
+Each batch is one Spark job that aggregates the batch per player (partial
+aggregation absorbs the heavy watcher) and writes that delta; the stored table
+is the base plus the deltas, combined per player, and the deltas are folded
+into a new base every few batches (see :mod:`adpulse.plans.stored`).  A batch
+therefore costs work in proportion to the batch, not to the stored table, and
+reading parts back from files cuts the lineage at every batch.
 """
 
 from __future__ import annotations
@@ -118,7 +120,7 @@ def _combine_players(rows: DataFrame) -> DataFrame:
 
 
 def merge_player_batch(state: DataFrame, snapshot_batch: DataFrame) -> DataFrame:
-    """The stored player table after merging one batch of snapshot rows."""
+    """The player table after merging one batch of snapshot rows into ``state``."""
     return _combine_players(state.unionByName(_player_rows(snapshot_batch)))
 
 
@@ -137,7 +139,7 @@ def _run_batches(
     store: StoredTable,
     source: DataFrame,
     batches: Iterable[str],
-    merge,
+    delta_of,
     stop_after: int | None,
 ) -> None:
     head = store.head()
@@ -148,12 +150,23 @@ def _run_batches(
             continue
         if stop_after is not None and merged >= stop_after:
             return
-        new_state = merge(store.read(head), batch_rows(source, key))
         done = done | {key}
-        head = store.commit(new_state, sorted(done), head)
+        head = store.apply(delta_of(batch_rows(source, key)), sorted(done), head)
         merged += 1
 
 
+def player_store(spark: SparkSession, root: str, compact_every: int | None = None) -> StoredTable:
+    """The stored player table at ``root``."""
+    extra = {"compact_every": compact_every} if compact_every else {}
+    return StoredTable(spark, root, PLAYER_STATE_SCHEMA, _combine_players, **extra)
+
+
+def view_store(spark: SparkSession, root: str, compact_every: int | None = None) -> StoredTable:
+    """The stored per-player view counts at ``root``."""
+    extra = {"compact_every": compact_every} if compact_every else {}
+    return StoredTable(spark, root, VIEW_STATE_SCHEMA, _combine_views, **extra)
+
+
 def merge_player_dimension(
     spark: SparkSession,
     player_days: DataFrame,
@@ -167,9 +180,9 @@ def merge_player_dimension(
     where it left off.  ``stop_after`` merges at most that many batches (to stop
     early on purpose).  Returns the stored table as it now stands.
     """
-    store = StoredTable(spark, root, PLAYER_STATE_SCHEMA)
+    store = player_store(spark, root)
     keys = date_batches(player_days) if batches is None else batches
-    _run_batches(store, player_days, keys, merge_player_batch, stop_after)
+    _run_batches(store, player_days, keys, _player_rows, stop_after)
     return player_table(store.read())
 
 
@@ -185,9 +198,7 @@ def _view_rows(ad_batch: DataFrame) -> DataFrame:
     )
 
 
-def add_view_batch(state: DataFrame, ad_batch: DataFrame) -> DataFrame:
-    """The stored view counts after adding one batch of ad rows."""
-    rows = state.unionByName(_view_rows(ad_batch))
+def _combine_views(rows: DataFrame) -> DataFrame:
     return rows.groupBy("player_id").agg(
         F.bool_or("has_reason").alias("has_reason"),
         F.sum("vale_views").cast("bigint").alias("vale_views"),
@@ -195,6 +206,11 @@ def add_view_batch(state: DataFrame, ad_batch: DataFrame) -> DataFrame:
     )
 
 
+def add_view_batch(state: DataFrame, ad_batch: DataFrame) -> DataFrame:
+    """The view counts after adding one batch of ad rows to ``state``."""
+    return _combine_views(state.unionByName(_view_rows(ad_batch)))
+
+
 def view_count_table(state: DataFrame) -> DataFrame:
     """Public view of the stored counts: players with a reason on some row."""
     return state.where("has_reason").select("player_id", "vale_views", "not_vale_views")
@@ -212,9 +228,9 @@ def upsert_view_counts(
     The commit log names the batches in each version; a restart applies exactly
     the batches missing from the newest version.  Returns the stored counts.
     """
-    store = StoredTable(spark, root, VIEW_STATE_SCHEMA)
+    store = view_store(spark, root)
     keys = date_batches(ad_views) if batches is None else batches
-    _run_batches(store, ad_views, keys, add_view_batch, stop_after)
+    _run_batches(store, ad_views, keys, _view_rows, stop_after)
     return view_count_table(store.read())
 
 

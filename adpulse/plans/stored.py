@@ -1,46 +1,67 @@
-"""A stored table that is replaced version by version, with a commit log.
-
-Spark writes each new version of the table to a fresh folder; only then is a
-log entry written that names the folder and every batch applied so far.  A
-reader (or a restarted job) trusts the newest log entry alone, so a job that
-stops between the two writes leaves an orphan folder that is never read, and
-the interrupted batch is applied again from the previous version.  Nothing is
-ever overwritten or deleted.
-
-Table versions are written by Spark; the log entries are small JSON files
-written through Hadoop's FileSystem API (write to a hidden temporary name,
-then rename), so the root may be on any file system Spark can use - on a
-cluster, the shared checkpoint folder.
+"""A stored table kept as a base plus deltas, with a commit log.
+
+Each batch writes only its own rows - a *delta*, one row per key touched - to
+a fresh folder; then a log entry is written that names the base, every delta
+and every batch applied so far.  Reading the table combines the base with the
+deltas.  Every few batches the deltas are folded into a new base (compaction),
+so a batch costs work in proportion to the batch, not to the whole table.
+
+A reader (or a restarted job) trusts the newest log entry alone: a job that
+stops after writing a delta but before logging it leaves an orphan folder that
+is never read, and the batch is applied again.  Nothing is ever overwritten
+or deleted.
+
+Table parts are written by Spark; the log entries are small JSON files written
+through Hadoop's FileSystem API (hidden temporary name, then rename), so the
+root may be on any file system Spark can use - on a cluster, the shared
+checkpoint folder.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adpulse.sources.files import HadoopFiles
 
+DEFAULT_COMPACT_EVERY = 8
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One log entry: version number, folder of that version, batches applied."""
+    """One log entry: version, the base folder, delta folders and batches applied."""
 
     version: int
-    state: str
-    batches: tuple[str, ...]
+    base: str | None
+    deltas: tuple[str, ...] = field(default_factory=tuple)
+    batches: tuple[str, ...] = field(default_factory=tuple)
 
 
 class StoredTable:
-    """A versioned Parquet table under ``root`` with its commit log."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """A keyed table under ``root``: base and deltas in Parquet, and a commit log.
+
+    ``combine`` folds any union of base and delta rows into one row per key; it
+    must be associative and commutative (sums, any-true, minimum, ...).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        compact_every: int = DEFAULT_COMPACT_EVERY,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.combine = combine
+        self.compact_every = compact_every
         self._files = HadoopFiles(spark, self.root)
 
     @property
@@ -53,30 +74,44 @@ class StoredTable:
         if not entries:
             return None
         entry = json.loads(self._files.read_text(f"{self.log_dir}/{entries[-1]}"))
-        return Commit(entry["version"], entry["state"], tuple(entry["batches"]))
+        return Commit(entry["version"], entry["base"], tuple(entry["deltas"]), tuple(entry["batches"]))
 
     def applied(self) -> set[str]:
-        """Batches already merged into the newest version."""
+        """Batches contained in the newest version."""
         head = self.head()
         return set(head.batches) if head else set()
 
-    def read(self, head: Commit | None = None) -> DataFrame:
-        """A version of the table: ``head`` if given, else the newest one.
+    def _parts(self, head: Commit | None) -> DataFrame:
+        paths = ([head.base] if head and head.base else []) + (list(head.deltas) if head else [])
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-        A table never written reads as empty, with the table schema.
-        """
+    def read(self, head: Commit | None = None) -> DataFrame:
+        """The table at ``head`` (default: the newest version), one row per key."""
         head = head or self.head()
-        if head is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(head.state)
+        return self.combine(self._parts(head))
+
+    def _write(self, df: DataFrame, kind: str, version: int) -> str:
+        path = f"{self.root}/{kind}/{version:012d}-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.parquet(path)
+        return path
 
-    def commit(self, table: DataFrame, batches: list[str], head: Commit | None = None) -> Commit:
-        """Write ``table`` as the version after ``head`` (default: the newest) with ``batches`` applied in total."""
+    def apply(self, delta: DataFrame, batches: list[str], head: Commit | None = None) -> Commit:
+        """Add ``delta`` as the version after ``head`` (default: the newest).
+
+        ``batches`` are all batches contained once this version is committed.
+        The deltas are compacted into a new base when they reach ``compact_every``.
+        """
         head = head or self.head()
         version = (head.version + 1) if head else 1
-        state = f"{self.root}/state/{version:012d}-{uuid.uuid4().hex}"
-        table.select(*self.schema.fieldNames()).write.parquet(state)
-        commit = Commit(version, state, tuple(sorted(batches)))
-        entry = {"version": version, "state": state, "batches": list(commit.batches)}
+        base = head.base if head else None
+        deltas = (list(head.deltas) if head else []) + [self._write(delta, "delta", version)]
+        if len(deltas) >= self.compact_every:
+            pending = Commit(version, base, tuple(deltas), ())
+            base = self._write(self.read(pending), "base", version)
+            deltas = []
+        commit = Commit(version, base, tuple(deltas), tuple(sorted(batches)))
+        entry = {"version": version, "base": base, "deltas": deltas, "batches": list(commit.batches)}
         self._files.write_text_atomically(f"{self.log_dir}/{version:012d}.json", json.dumps(entry))
         return commit

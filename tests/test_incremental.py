@@ -7,7 +7,6 @@ import tempfile
 
 from adpulse.operators import reach
 from adpulse.plans import incremental, jobs, streams
-from adpulse.plans.stored import StoredTable
 
 from .conftest import canonical, data_root, duck_for, duck_rows, spark_rows
 
@@ -25,7 +24,7 @@ def test_player_merge_resumes_and_ignores_repeats_and_order(spark):
     keys = incremental.date_batches(snap)
     root = _root("players")
     incremental.merge_player_dimension(spark, snap, root, batches=keys, stop_after=5)
-    store = StoredTable(spark, root, incremental.PLAYER_STATE_SCHEMA)
+    store = incremental.player_store(spark, root)
     assert len(store.applied()) == 5
     resumed = incremental.merge_player_dimension(spark, snap, root, batches=keys)
     assert store.applied() == set(keys)
@@ -47,14 +46,14 @@ def test_view_upsert_counts_each_batch_once_across_restarts(spark):
     keys = incremental.date_batches(ads)
     root = _root("views")
     incremental.upsert_view_counts(spark, ads, root, batches=keys, stop_after=3)
-    store = StoredTable(spark, root, incremental.VIEW_STATE_SCHEMA)
+    store = incremental.view_store(spark, root)
     head = store.head()
 
-    # A stop after the next version was written but before it was logged:
-    # the orphan version is never read, and its batch is applied again.
+    # A stop after the next delta was written but before it was logged: the
+    # orphan delta is never read, and its batch is applied again.
     pending = keys[3]
     orphan = incremental.add_view_batch(store.read(head), incremental.batch_rows(ads, pending))
-    orphan.write.parquet(f"{root}/state/orphan")
+    orphan.write.parquet(f"{root}/delta/orphan")
     assert store.applied() == set(keys[:3])
 
     final = incremental.upsert_view_counts(spark, ads, root, batches=keys)
@@ -64,6 +63,7 @@ def test_view_upsert_counts_each_batch_once_across_restarts(spark):
     # Running again applies nothing new.
     again = incremental.upsert_view_counts(spark, ads, root, batches=keys)
     assert store.head().version == len(keys)
+    assert store.head().base is not None  # the deltas were compacted along the way
     assert canonical(again.collect()) == canonical(final.collect())
 
 
