@@ -40,10 +40,18 @@ def read_player_day_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    # Header skipped, columns bound by position, bad values become NULL.
+    # Header skipped, columns bound by position, bad values become NULL, and
+    # spaces kept: reward reasons and country names are space-sensitive.
     return (
         spark.read.schema(schema)
-        .options(header=True, encoding="UTF-8", mode="PERMISSIVE", enforceSchema=True)
+        .options(
+            header=True,
+            encoding="UTF-8",
+            mode="PERMISSIVE",
+            enforceSchema=True,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
         .csv(path)
     )
 
