@@ -28,15 +28,16 @@ CORRELATED_FEATURES = (
 )
 DEFAULT_SCATTER_CAP = 100
 
-_FILLED = (
-    "avg_minutes",
-    "total_minutes",
-    "avg_sessions",
-    "active_days",
-    "cohort_day",
-    "vale_views",
-    "not_vale_views",
-)
+# Measures set to 0 when missing, with their types.
+_FILLED = {
+    "avg_minutes": "bigint",
+    "total_minutes": "bigint",
+    "avg_sessions": "bigint",
+    "active_days": "bigint",
+    "cohort_day": "int",
+    "vale_views": "bigint",
+    "not_vale_views": "bigint",
+}
 
 
 def player_features(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
@@ -52,12 +53,13 @@ def player_features(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
     )
     views = player_view_counts(ad_views)
     joined = engagement.join(views, "player_id", "full")
-    filled = {c: F.coalesce(F.col(c), F.lit(0).cast(joined.schema[c].dataType)) for c in _FILLED}
+    filled = {c: F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in _FILLED.items()}
     return joined.select(
         "player_id",
-        *(filled[c].alias(c) for c in _FILLED[:5]),
+        *(filled[c] for c in ("avg_minutes", "total_minutes", "avg_sessions", "active_days", "cohort_day")),
         "is_payer",
-        *(filled[c].alias(c) for c in _FILLED[5:]),
+        filled["vale_views"],
+        filled["not_vale_views"],
     )
 
 
@@ -99,34 +101,32 @@ def correlation_matrix(features: DataFrame, cols: tuple[str, ...] = CORRELATED_F
     """Pearson r and p-value for every ordered pair of ``cols``, diagonal included.
 
     One aggregate computes the count, every standard deviation and every
-    covariance; the result is reshaped into one row per pair.
+    covariance; r and p are derived once per unordered pair, and the one-row
+    result is reshaped into one row per ordered pair.
     """
     data = features.select(*(F.col(c).cast("double").alias(c) for c in cols)).dropna()
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.stddev_samp(c).alias(f"sd_{i}") for i, c in enumerate(cols)]
-    for i, j in product(range(len(cols)), repeat=2):
-        if i < j:
-            aggs.append(F.covar_samp(cols[i], cols[j]).alias(f"cov_{i}_{j}"))
-    moments = data.agg(*aggs)
-    rows = []
+    pairs = [(i, j) for i, j in product(range(len(cols)), repeat=2) if i < j]
+    moments = data.agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.stddev_samp(c).alias(f"sd_{i}") for i, c in enumerate(cols)),
+        *(F.covar_samp(cols[i], cols[j]).alias(f"cov_{i}_{j}") for i, j in pairs),
+    )
+    coefficients = moments.select(
+        "n",
+        *(pearson_r(F.col(f"cov_{i}_{j}"), F.col(f"sd_{i}"), F.col(f"sd_{j}")).alias(f"r_{i}_{j}") for i, j in pairs),
+    )
+    tests = coefficients.select(
+        "*", *(pearson_p_value(F.col(f"r_{i}_{j}"), F.col("n")).alias(f"p_{i}_{j}") for i, j in pairs)
+    )
+    cells = []
     for i, j in product(range(len(cols)), repeat=2):
         if i == j:
-            r = F.lit(1.0)
-            p = F.lit(None).cast("double")
+            r, p = "1.0D", "CAST(NULL AS DOUBLE)"
         else:
             a, b = min(i, j), max(i, j)
-            r = pearson_r(F.col(f"cov_{a}_{b}"), F.col(f"sd_{a}"), F.col(f"sd_{b}"))
-            p = pearson_p_value(r, F.col("n"))
-        rows.append(
-            F.struct(
-                F.lit(cols[i]).alias("var_x"),
-                F.lit(cols[j]).alias("var_y"),
-                F.col("n").alias("n"),
-                r.cast("double").alias("r"),
-                p.cast("double").alias("p_value"),
-            )
-        )
-    return moments.select(F.inline(F.array(*rows)))
+            r, p = f"r_{a}_{b}", f"p_{a}_{b}"
+        cells.append(f"'{cols[i]}', '{cols[j]}', n, {r}, {p}")
+    return tests.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (var_x, var_y, n, r, p_value)")
 
 
 def watch_engagement_correlation(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
