@@ -126,3 +126,26 @@ def test_top_watchers_rank_and_ties(spark):
                + [Row(D1, 8, None, "FREE_TOKENS", None), Row(D1, 6, None, None, 0.01)])
     got = [tuple(r) for r in placements.top_watchers(ads, n=3).collect()]
     assert sorted(got) == [(1, 3, 0, 2, 2), (2, 9, 0, 2, 2), (3, 5, 0, 1, 1)]
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # A third of the rows belong to key 7.
+        big = spark.range(0, 30000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
+        )
+        small = spark.range(0, 30000).select(F.col("id").alias("k"), F.lit(1).alias("w"))
+        joined = salted_join(big, small, "k", "left", min_share=0.05, salts=16)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 30000
+        assert max(sizes) < 10000  # the 10,000 hot rows did not land in one task
+        plain = big.join(small, "k", "left")
+        plain_sizes = [r["count"] for r in plain.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(plain_sizes) > 10000
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
