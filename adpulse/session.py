@@ -29,13 +29,42 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
+# Target bytes per task: scan splits and (after adaptive coalescing) shuffle
+# partitions of about this size fit comfortably in an executor core's memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings that size scans and shuffles for ``input_bytes`` of input on ``cores`` cores.
+
+    The initial shuffle partition count aims at ``partition_bytes`` per
+    partition if a shuffle moved the whole input, between two and ten waves of
+    the cluster (most shuffles here carry pre-aggregated rows, far smaller than
+    the input, and too many partitions overload the shuffle bookkeeping);
+    adaptive execution then coalesces small partitions and splits skewed ones
+    at runtime.
+    """
+    partitions = min(max(2 * cores, -(-input_bytes // partition_bytes)), 10 * cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "adpulse",
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a SparkSession with the library's defaults."""
+    """Create (or reuse) a SparkSession with the library's defaults.
+
+    On a cluster, pass ``conf=scale_conf(input_bytes, cores)`` (plus any site
+    settings) so that partition counts follow the size of the input.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

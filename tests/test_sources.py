@@ -42,3 +42,14 @@ def test_every_job_is_listed_for_the_command_line():
     names = available()
     assert "placement_ranking" in names and "stream_daily_watchers" in names
     assert len(names) >= 79
+
+
+def test_scale_settings_follow_the_input_size():
+    from adpulse.session import scale_conf
+
+    small = scale_conf(10 * 2**20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_conf(100 * 2**40, cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "80000"  # capped at ten waves
+    mid = scale_conf(2**40, cores=1000)
+    assert mid["spark.sql.shuffle.partitions"] == "4096"
