@@ -21,9 +21,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def money(revenue: str | Column) -> Column:
+    """An amount as an exact decimal; NaN, infinities and amounts of 10^18 or more become NULL."""
+    return _col(revenue).try_cast(MONEY)
+
+
 def money_sum(revenue: str | Column) -> Column:
     """Exact sum of non-NULL amounts as a decimal; NULL when all are NULL."""
-    return F.sum(_col(revenue).cast(MONEY))
+    return F.sum(money(revenue))
 
 
 def money_sum_double(revenue: str | Column) -> Column:

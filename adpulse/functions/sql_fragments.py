@@ -24,8 +24,8 @@ TREND_LABEL = (
 )
 COUNTED_VALE = f"(contains({R}, '-') AND revenue_usd IS NOT NULL)"
 COUNTED_NOT_VALE = f"({R} IS NOT NULL AND NOT contains({R}, '-') AND revenue_usd IS NOT NULL)"
-MONEY_CENTS = "CAST(round(sum(CAST(revenue_usd AS DECIMAL(28,10))), 2) AS DOUBLE)"
-MONEY_EXACT = "CAST(sum(CAST(revenue_usd AS DECIMAL(28,10))) AS DOUBLE)"
+MONEY_CENTS = "CAST(round(sum(TRY_CAST(revenue_usd AS DECIMAL(28,10))), 2) AS DOUBLE)"
+MONEY_EXACT = "CAST(sum(TRY_CAST(revenue_usd AS DECIMAL(28,10))) AS DOUBLE)"
 
 
 def half_up_div(num: str, den: str) -> str:

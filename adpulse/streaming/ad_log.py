@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions import labels as L
-from adpulse.functions.measures import MONEY
+from adpulse.functions.measures import money
 from adpulse.streaming.results import result_writer
 
 DEFAULT_WATERMARK = "1 hour"
@@ -55,7 +55,7 @@ def placement_totals(
     agg = ad_log.groupBy(L.placement().alias("placement")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(L.REVENUE).alias("views"),
-        F.sum(F.col(L.REVENUE).cast(MONEY)).alias("revenue_exact"),
+        F.sum(money(L.REVENUE)).alias("revenue_exact"),
     )
     return _start(agg, root, checkpoint, _finish_placements, available_now)
 

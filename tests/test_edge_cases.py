@@ -149,3 +149,10 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_unusable_amounts_do_not_fail_the_sum(spark):
+    ads = _ads(spark, [Row(D1, 1, None, "FREE_TOKENS", float("nan")), Row(D1, 1, None, "FREE_TOKENS", 0.25),
+                       Row(D1, 1, None, "FREE_TOKENS", 1e30)])
+    got = placements.revenue_by_reason(ads).collect()
+    assert [tuple(r) for r in got] == [("FREE_TOKENS", 0.25)]
