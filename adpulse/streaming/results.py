@@ -23,7 +23,8 @@ def result_writer(root: str, finish=None):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        # The letter prefix keeps the attempt id a string under partition discovery.
+        out.write.parquet(f"{root}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     return write
 
