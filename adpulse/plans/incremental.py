@@ -31,6 +31,10 @@ from adpulse.plans.stored import StoredTable
 
 NULL_BATCH = "null"
 
+# Input columns each job reads; replayed tables are staged with these only.
+PLAYER_INPUT_COLUMNS = ("date", "global_user_id", "registration_country_name", "is_payer_lifetime")
+VIEW_INPUT_COLUMNS = ("date", "global_user_id", "va_reward_reason", "revenue_usd")
+
 PLAYER_STATE_SCHEMA = T.StructType(
     [
         T.StructField("player_id", T.LongType()),

@@ -88,14 +88,16 @@ def stream_hourly_views_watermarked(spark: SparkSession, data_dir: str) -> DataF
 def player_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player table after merging the snapshot one date at a time."""
     root = fresh_dir(spark, "player_dimension_merge")
-    staged = incremental.stage_by_date(spark, player_days(spark, data_dir), f"{root}/arrivals")
+    snapshot_rows = player_days(spark, data_dir).select(*incremental.PLAYER_INPUT_COLUMNS)
+    staged = incremental.stage_by_date(spark, snapshot_rows, f"{root}/arrivals")
     return incremental.merge_player_dimension(spark, staged, f"{root}/table")
 
 
 def player_view_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-player view counts after adding the ad log one date at a time."""
     root = fresh_dir(spark, "player_view_counts_upsert")
-    staged = incremental.stage_by_date(spark, ad_views(spark, data_dir), f"{root}/arrivals")
+    ad_rows = ad_views(spark, data_dir).select(*incremental.VIEW_INPUT_COLUMNS)
+    staged = incremental.stage_by_date(spark, ad_rows, f"{root}/arrivals")
     return incremental.upsert_view_counts(spark, staged, f"{root}/table")
 
 
