@@ -177,6 +177,53 @@ def segment_playtime(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
     return daily_mean_by_segment(ad_views, player_days, "mean_minutes")
 
 
+# The three booster kinds and what the snapshot records about each.
+BOOSTERS = ("rest", "morale", "treatment")
+BOOSTER_FLOWS = ("earned", "bought_for_tokens", "bought_by_iap", "spent", "stash")
+
+
+def booster_economy_comparison(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Daily means of boosters earned, bought (with tokens or money), spent and held, per segment."""
+    days = segmented_player_days(ad_views, player_days)
+    return days.groupBy("date", "segment").agg(
+        *(
+            F.avg(f"{kind}_boosters_{flow}").alias(f"mean_{kind}_boosters_{flow}")
+            for kind in BOOSTERS
+            for flow in BOOSTER_FLOWS
+        )
+    )
+
+
+def payer_conversion_by_segment(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """How many players who started as non-payers went on to pay, per watch segment.
+
+    A player's starting flag is the payer flag of their earliest-dated row that
+    has both a date and a flag (on a tie, false first); they converted if any
+    later row says they paid.  The question it answers: do players who watch
+    rewarded ads buy less (or more) often than players who do not?
+    """
+    d, flag = F.col("date"), F.col("is_payer_lifetime")
+    start = F.min(F.when(d.isNotNull() & flag.isNotNull(), F.struct(d.alias("d"), flag.alias("f"))))
+    per_player = (
+        known_players(player_days)
+        .groupBy(F.col(PLAYER).alias("player_id"))
+        .agg(start.getField("f").alias("starting_payer"), lifetime_payer().alias("is_payer"))
+    )
+    stats = ad_player_stats(ad_views).select("player_id", "vale_views", "not_vale_views")
+    joined = per_player.join(stats, "player_id", "left")
+    counted = F.coalesce(F.col("vale_views"), F.lit(0)) + F.coalesce(F.col("not_vale_views"), F.lit(0))
+    starting_non_payer = F.col("starting_payer") == F.lit(False)
+    out = joined.groupBy(segment_label(counted).alias("segment")).agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(starting_non_payer).alias("starting_non_payers"),
+        F.count_if(starting_non_payer & F.col("is_payer")).alias("converted"),
+    )
+    return out.withColumn(
+        "conversion_rate",
+        F.when(F.col("starting_non_payers") > 0, F.col("converted") / F.col("starting_non_payers")),
+    )
+
+
 def season_day_segment_sessions(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
     """Mean sessions and minutes per season day and segment."""
     days = segmented_player_days(ad_views, player_days)
@@ -275,6 +322,31 @@ SELECT date, segment, {expr} AS {name} FROM seg_days GROUP BY 1, 2
     }.items()
 }
 
+BOOSTER_ECONOMY_SQL = f"""
+WITH {Q.SEGMENTED_DAYS_CTE}
+SELECT date, segment, {", ".join(f"avg({k}_boosters_{f}) AS mean_{k}_boosters_{f}" for k in ("rest", "morale", "treatment") for f in ("earned", "bought_for_tokens", "bought_by_iap", "spent", "stash"))}
+FROM seg_days GROUP BY 1, 2
+"""
+
+PAYER_CONVERSION_SQL = f"""
+WITH {Q.STATS_CTE},
+pp AS (
+    SELECT global_user_id AS player_id,
+           first(is_payer_lifetime ORDER BY date, is_payer_lifetime)
+               FILTER (WHERE date IS NOT NULL AND is_payer_lifetime IS NOT NULL) AS starting_payer,
+           bool_or(is_payer_lifetime) AS is_payer
+    FROM player_days WHERE global_user_id IS NOT NULL GROUP BY global_user_id),
+t AS (
+    SELECT CASE WHEN coalesce(s.vale_views, 0) + coalesce(s.not_vale_views, 0) > 0 THEN 'ADS' ELSE 'NONE' END AS segment,
+           count(*) AS players,
+           count_if(pp.starting_payer = false) AS starting_non_payers,
+           count_if(pp.starting_payer = false AND pp.is_payer) AS converted
+    FROM pp LEFT JOIN stats s ON pp.player_id = s.player_id GROUP BY 1)
+SELECT segment, players, starting_non_payers, converted,
+       CASE WHEN starting_non_payers > 0 THEN converted / starting_non_payers END AS conversion_rate
+FROM t
+"""
+
 SEASON_DAY_SEGMENT_SESSIONS_SQL = f"""
 WITH {Q.SEGMENTED_DAYS_CTE}
 SELECT season, season_day, segment, avg(session_count_daily) AS mean_sessions,

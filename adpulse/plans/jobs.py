@@ -387,3 +387,13 @@ def segment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`adpulse.operators.segments.segment_playtime` on the ad log and the daily snapshot."""
     return segments.segment_playtime(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def booster_economy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.booster_economy_comparison` on the ad log and the daily snapshot."""
+    return segments.booster_economy_comparison(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def payer_conversion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.payer_conversion_by_segment` on the ad log and the daily snapshot."""
+    return segments.payer_conversion_by_segment(ad_views(spark, data_dir), player_days(spark, data_dir))
