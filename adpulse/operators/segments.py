@@ -224,6 +224,36 @@ def payer_conversion_by_segment(ad_views: DataFrame, player_days: DataFrame) ->
     )
 
 
+# Lower edges (days since registration) of the cohort bands; the last band is open.
+COHORT_BAND_EDGES = (0, 7, 30, 90, 365)
+
+
+def cohort_band(cohort_day: str = "cohort_day", edges: tuple[int, ...] = COHORT_BAND_EDGES) -> F.Column:
+    """Label such as '7-29' or '365+' for a cohort day; NULL for NULL or negative days."""
+    c = F.col(cohort_day)
+    expr = None
+    for low, high in zip(edges, edges[1:]):
+        cond = (c >= low) & (c < high)
+        label = F.lit(f"{low}-{high - 1}")
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr.when(c >= edges[-1], F.lit(f"{edges[-1]}+"))
+
+
+def cohort_engagement(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Engagement by cohort band (days since registration) for watchers and non-watchers.
+
+    Separates the watcher effect from player age: new players both play more
+    and meet more ads, so comparing segments within a band is fairer.
+    """
+    days = segmented_player_days(ad_views, player_days)
+    return days.groupBy(cohort_band().alias("cohort_band"), "segment").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("session_count_daily").alias("mean_sessions"),
+        mean_minutes("playtime_daily").alias("mean_minutes"),
+        F.avg("training_count").alias("mean_trainings"),
+    )
+
+
 def season_day_segment_sessions(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
     """Mean sessions and minutes per season day and segment."""
     days = segmented_player_days(ad_views, player_days)
@@ -347,6 +377,18 @@ SELECT segment, players, starting_non_payers, converted,
 FROM t
 """
 
+COHORT_ENGAGEMENT_SQL = f"""
+WITH {Q.SEGMENTED_DAYS_CTE}
+SELECT CASE WHEN cohort_day >= 0 AND cohort_day < 7 THEN '0-6'
+            WHEN cohort_day >= 7 AND cohort_day < 30 THEN '7-29'
+            WHEN cohort_day >= 30 AND cohort_day < 90 THEN '30-89'
+            WHEN cohort_day >= 90 AND cohort_day < 365 THEN '90-364'
+            WHEN cohort_day >= 365 THEN '365+' END AS cohort_band,
+       segment, count(*) AS rows, avg(session_count_daily) AS mean_sessions,
+       avg(playtime_daily) / 60000 AS mean_minutes, avg(training_count) AS mean_trainings
+FROM seg_days GROUP BY 1, 2
+"""
+
 SEASON_DAY_SEGMENT_SESSIONS_SQL = f"""
 WITH {Q.SEGMENTED_DAYS_CTE}
 SELECT season, season_day, segment, avg(session_count_daily) AS mean_sessions,

@@ -397,3 +397,8 @@ def booster_economy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_conversion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`adpulse.operators.segments.payer_conversion_by_segment` on the ad log and the daily snapshot."""
     return segments.payer_conversion_by_segment(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.segments.cohort_engagement` on the ad log and the daily snapshot."""
+    return segments.cohort_engagement(ad_views(spark, data_dir), player_days(spark, data_dir))
