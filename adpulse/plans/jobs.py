@@ -349,7 +349,7 @@ def pearson_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.pearson_tests(ad_views(spark, data_dir), player_days(spark, data_dir))
 
 
-def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`adpulse.operators.features.feature_correlation_matrix` on the ad log and the daily snapshot."""
     return features.feature_correlation_matrix(ad_views(spark, data_dir), player_days(spark, data_dir))
 
