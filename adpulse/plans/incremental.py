@@ -10,12 +10,14 @@ Two jobs:
   per-player counts.  Sums are not idempotent, so the commit log records which
   batches each version contains: a restart neither skips nor repeats a batch.
 
-Each batch is one Spark job that aggregates the batch per player (partial
-aggregation absorbs the heavy watcher) and writes that delta; the stored table
-is the base plus the deltas, combined per player, and the deltas are folded
-into a new base every few batches (see :mod:`adpulse.plans.stored`).  A batch
-therefore costs work in proportion to the batch, not to the stored table, and
-reading parts back from files cuts the lineage at every batch.
+The deltas of all pending batches are computed by one Spark job that
+aggregates the input per (batch, player) - partial aggregation absorbs the
+heavy watcher - and writes them partitioned by batch.  The batches are then
+committed one at a time, each commit adding its batch's delta to the stored
+table; the stored table is the base plus the deltas, combined per player, and
+the deltas are folded into a new base every few batches (see
+:mod:`adpulse.plans.stored`).  Work is in proportion to the new input, not to
+the stored table, and reading parts back from files cuts the lineage.
 """
 
 from __future__ import annotations
@@ -31,9 +33,6 @@ from adpulse.plans.stored import StoredTable
 
 NULL_BATCH = "null"
 
-# Input columns each job reads; replayed tables are staged with these only.
-PLAYER_INPUT_COLUMNS = ("date", "global_user_id", "registration_country_name", "is_payer_lifetime")
-VIEW_INPUT_COLUMNS = ("date", "global_user_id", "va_reward_reason", "revenue_usd")
 
 PLAYER_STATE_SCHEMA = T.StructType(
     [
@@ -86,25 +85,24 @@ def batch_rows(df: DataFrame, key: str, column: str = "date") -> DataFrame:
     return df.where(F.col(column) == F.lit(key).cast("date"))
 
 
-def stage_by_date(spark: SparkSession, df: DataFrame, path: str, column: str = "date") -> DataFrame:
-    """Write ``df`` once as a table partitioned by date and read it back.
 
-    Replaying a whole table as daily batches would otherwise rescan all of it
-    for every day.  The rebalance hint lets adaptive execution split a date
-    that holds a large share of the rows across several writers.
-    """
-    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+BATCH = "batch"
+
+
+def batch_column(column: str = "date") -> F.Column:
+    """The batch key of each row: its date as text, 'null' for a NULL date."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_BATCH))
 
 
-def _player_rows(snapshot: DataFrame) -> DataFrame:
-    # Per-player partial state of one snapshot batch.
+def _player_rows(snapshot: DataFrame, by: tuple = ()) -> DataFrame:
+    # Per-player partial state of snapshot rows, per batch when ``by`` names it.
     c = F.col("registration_country_name")
     d = F.col("date")
     key = F.when(c.isNotNull(), F.struct(d.isNull().alias("k0"), d.alias("k1"), c.alias("k2")))
     return (
         snapshot.where(F.col("global_user_id").isNotNull())
-        .groupBy(F.col("global_user_id").alias("player_id"))
+        .groupBy(*by, F.col("global_user_id").alias("player_id"))
         .agg(
             F.bool_or("is_payer_lifetime").alias("is_payer"),
             F.min(key).alias("country_key"),
@@ -148,15 +146,16 @@ def _run_batches(
 ) -> None:
     head = store.head()
     done = set(head.batches) if head else set()
-    merged = 0
-    for key in batches:
-        if key in done:
-            continue
-        if stop_after is not None and merged >= stop_after:
-            return
+    pending = [k for k in batches if k not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    if not pending:
+        return
+    rows = source.withColumn(BATCH, batch_column()).where(F.col(BATCH).isin(pending))
+    deltas = store.write_deltas(delta_of(rows, by=(BATCH,)), BATCH, pending)
+    for i, key in enumerate(pending):
         done = done | {key}
-        head = store.apply(delta_of(batch_rows(source, key)), sorted(done), head)
-        merged += 1
+        head = store.apply_written(deltas[key], sorted(done), head, last_in_run=i == len(pending) - 1)
 
 
 def player_store(spark: SparkSession, root: str, compact_every: int | None = None) -> StoredTable:
@@ -180,9 +179,11 @@ def merge_player_dimension(
 ) -> DataFrame:
     """Merge the snapshot into the stored player table at ``root``, one date at a time.
 
-    Batches already in the newest version are skipped, so a stopped job resumes
-    where it left off.  ``stop_after`` merges at most that many batches (to stop
-    early on purpose).  Returns the stored table as it now stands.
+    ``player_days`` holds the arriving rows (one day in a daily run, or many
+    when catching up).  Batches already in the newest version are skipped, so
+    a stopped job resumes where it left off.  ``stop_after`` merges at most
+    that many batches (to stop early on purpose).  Returns the stored table as
+    it now stands.
     """
     store = player_store(spark, root)
     keys = date_batches(player_days) if batches is None else batches
@@ -190,10 +191,10 @@ def merge_player_dimension(
     return player_table(store.read())
 
 
-def _view_rows(ad_batch: DataFrame) -> DataFrame:
+def _view_rows(ad_batch: DataFrame, by: tuple = ()) -> DataFrame:
     return (
         ad_batch.where(F.col("global_user_id").isNotNull())
-        .groupBy(F.col("global_user_id").alias("player_id"))
+        .groupBy(*by, F.col("global_user_id").alias("player_id"))
         .agg(
             F.bool_or(F.col(L.REASON).isNotNull()).alias("has_reason"),
             F.count_if(L.counted_vale()).alias("vale_views"),

@@ -97,17 +97,43 @@ class StoredTable:
         df.select(*self.schema.fieldNames()).write.parquet(path)
         return path
 
+    def write_deltas(self, rows: DataFrame, key: str, keys: list[str]) -> dict[str, str | None]:
+        """Write the deltas of several batches in one job, partitioned by the batch column ``key``.
+
+        Returns the folder of each batch's delta (None when a batch has no rows).
+        """
+        folder = f"{self.root}/delta/{uuid.uuid4().hex}"
+        rows.select(key, *self.schema.fieldNames()).write.partitionBy(key).parquet(folder)
+        present = set(self._files.names(folder))
+        return {k: (f"{folder}/{key}={k}" if f"{key}={k}" in present else None) for k in keys}
+
     def apply(self, delta: DataFrame, batches: list[str], head: Commit | None = None) -> Commit:
         """Add ``delta`` as the version after ``head`` (default: the newest).
 
         ``batches`` are all batches contained once this version is committed.
-        The deltas are compacted into a new base when they reach ``compact_every``.
+        """
+        head = head or self.head()
+        version = (head.version + 1) if head else 1
+        return self.apply_written(self._write(delta, "delta", version), batches, head)
+
+    def apply_written(
+        self,
+        delta: str | None,
+        batches: list[str],
+        head: Commit | None = None,
+        last_in_run: bool = True,
+    ) -> Commit:
+        """Commit an already written delta folder (or none) as the version after ``head``.
+
+        The deltas are compacted into a new base when they reach ``compact_every``
+        at the last commit of a run, or four times that in the middle of one.
         """
         head = head or self.head()
         version = (head.version + 1) if head else 1
         base = head.base if head else None
-        deltas = (list(head.deltas) if head else []) + [self._write(delta, "delta", version)]
-        if len(deltas) >= self.compact_every:
+        deltas = (list(head.deltas) if head else []) + ([delta] if delta else [])
+        limit = self.compact_every if last_in_run else 4 * self.compact_every
+        if len(deltas) >= limit:
             pending = Commit(version, base, tuple(deltas), ())
             base = self._write(self.read(pending), "base", version)
             deltas = []
