@@ -58,8 +58,13 @@ def stream_placement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_watchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct watchers and watching views per log date, from two streaming aggregates."""
     base = fresh_dir(spark, "stream_daily_watchers")
-    _run(ad_log.daily_watcher_counts(_ad_stream(spark, data_dir), f"{base}/watchers", f"{base}/cp_watchers"))
-    _run(ad_log.daily_watching_views(_ad_stream(spark, data_dir), f"{base}/views", f"{base}/cp_views"))
+    # The two aggregates are independent queries; they run side by side.
+    running = [
+        ad_log.daily_watcher_counts(_ad_stream(spark, data_dir), f"{base}/watchers", f"{base}/cp_watchers"),
+        ad_log.daily_watching_views(_ad_stream(spark, data_dir), f"{base}/views", f"{base}/cp_views"),
+    ]
+    for query in running:
+        _run(query)
     return daily_watchers_result(spark, f"{base}/watchers", f"{base}/views")
 
 
