@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import labels as L
 from adpulse.functions import sql_fragments as Q
+from adpulse.functions.measures import money_sum
 from adpulse.operators.joins import salted_join
 from adpulse.operators.players import player_dimension
 
@@ -125,6 +126,39 @@ def ad_exposure(
     return with_dim.select(*cols).unionByName(without_ads.select(*cols))
 
 
+def daily_ad_revenue_per_player(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Per day: active players, watching players, ad revenue, and revenue per active player and per watcher.
+
+    Active players are distinct players with a snapshot row that day; watchers
+    are distinct players with a counted view logged that day; revenue is every
+    reported amount logged that day.  Rows without a date are left out.  Each
+    side is reduced to one row per (day, player) and then to one row per day
+    before the two small daily tables are joined.
+    """
+    snap = player_days.where(F.col("date").isNotNull() & F.col(PLAYER).isNotNull())
+    active = snap.select("date", PLAYER).distinct().groupBy("date").agg(F.count(F.lit(1)).alias("active_players"))
+    per_player_day = (
+        ad_views.where(F.col("date").isNotNull())
+        .groupBy("date", PLAYER)
+        .agg(money_sum(L.REVENUE).alias("revenue"), F.bool_or(L.counted_view()).alias("watched"))
+    )
+    ads = per_player_day.groupBy("date").agg(
+        F.round(F.sum("revenue"), 2).cast("double").alias("ad_revenue_usd"),
+        F.count_if(F.col(PLAYER).isNotNull() & F.col("watched")).alias("watchers"),
+    )
+    daily = active.join(ads, "date", "full")
+    active_n = F.coalesce(F.col("active_players"), F.lit(0))
+    watchers_n = F.coalesce(F.col("watchers"), F.lit(0))
+    return daily.select(
+        "date",
+        active_n.alias("active_players"),
+        watchers_n.alias("watchers"),
+        "ad_revenue_usd",
+        F.when(active_n > 0, F.col("ad_revenue_usd") / active_n).alias("revenue_per_active_player"),
+        F.when(watchers_n > 0, F.col("ad_revenue_usd") / watchers_n).alias("revenue_per_watcher"),
+    )
+
+
 def view_totals(ad_views: DataFrame) -> DataFrame:
     """Players with view counts and the total VALE and NOT_VALE views (one row)."""
     return player_view_counts(ad_views).agg(
@@ -228,6 +262,24 @@ FROM dim d
 WHERE NOT EXISTS (SELECT 1 FROM ad_views a WHERE a.global_user_id = d.player_id)
 """
 
+DAILY_AD_REVENUE_PER_PLAYER_SQL = f"""
+WITH active AS (
+    SELECT date, count(DISTINCT global_user_id) AS active_players FROM player_days
+    WHERE date IS NOT NULL AND global_user_id IS NOT NULL GROUP BY date),
+watching AS (
+    SELECT date, count(DISTINCT global_user_id) AS watchers FROM ad_views
+    WHERE date IS NOT NULL AND global_user_id IS NOT NULL
+      AND va_reward_reason IS NOT NULL AND revenue_usd IS NOT NULL GROUP BY date),
+revenue AS (SELECT date, {Q.MONEY_CENTS} AS ad_revenue_usd FROM ad_views WHERE date IS NOT NULL GROUP BY date),
+days AS (SELECT date FROM active UNION SELECT date FROM watching UNION SELECT date FROM revenue)
+SELECT d.date, coalesce(a.active_players, 0) AS active_players, coalesce(w.watchers, 0) AS watchers,
+       r.ad_revenue_usd,
+       CASE WHEN coalesce(a.active_players, 0) > 0 THEN r.ad_revenue_usd / a.active_players END AS revenue_per_active_player,
+       CASE WHEN coalesce(w.watchers, 0) > 0 THEN r.ad_revenue_usd / w.watchers END AS revenue_per_watcher
+FROM days d LEFT JOIN active a ON d.date = a.date LEFT JOIN watching w ON d.date = w.date
+LEFT JOIN revenue r ON d.date = r.date
+"""
+
 VIEW_TOTALS_SQL = f"""
 WITH {Q.STATS_CTE}, {Q.VIEW_COUNTS_CTE}
 SELECT count(*) AS players, sum(vale_views) AS vale_views, sum(not_vale_views) AS not_vale_views FROM counts

@@ -402,3 +402,8 @@ def payer_conversion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
 def cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`adpulse.operators.segments.cohort_engagement` on the ad log and the daily snapshot."""
     return segments.cohort_engagement(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def daily_ad_revenue_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`adpulse.operators.reach.daily_ad_revenue_per_player` on the ad log and the daily snapshot."""
+    return reach.daily_ad_revenue_per_player(ad_views(spark, data_dir), player_days(spark, data_dir))

@@ -81,6 +81,7 @@ CASES = {
     "booster_economy_comparison": (jobs.booster_economy_comparison, segments.BOOSTER_ECONOMY_SQL),
     "payer_conversion_by_segment": (jobs.payer_conversion_by_segment, segments.PAYER_CONVERSION_SQL),
     "cohort_engagement": (jobs.cohort_engagement, segments.COHORT_ENGAGEMENT_SQL),
+    "daily_ad_revenue_per_player": (jobs.daily_ad_revenue_per_player, reach.DAILY_AD_REVENUE_PER_PLAYER_SQL),
     "stream_daily_position_views": (streams.stream_daily_position_views, placements.DAILY_VIEWS_BY_TREND_LABEL_SQL),
     "stream_placement_totals": (streams.stream_placement_totals, streams.PLACEMENT_RUNNING_TOTALS_SQL),
     "stream_daily_watchers": (streams.stream_daily_watchers, streams.DAILY_WATCHERS_SQL),
