@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adpulse.sources.files import HadoopFiles
 
 
 def result_writer(root: str, finish=None):
@@ -29,8 +32,16 @@ def result_writer(root: str, finish=None):
     return write
 
 
-def read_result(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published result under ``root``."""
+def read_result(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest published result under ``root``.
+
+    Before the first micro-batch has been published the result is empty, with
+    ``schema`` when given.
+    """
+    if not HadoopFiles(spark, root).names(root):
+        if schema is None:
+            raise FileNotFoundError(f"no result has been published under {root}")
+        return spark.createDataFrame([], schema)
     published = spark.read.parquet(root)
     newest = published.agg(F.max("batch")).first()[0]
     latest = published.where(F.col("batch") == newest)

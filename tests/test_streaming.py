@@ -142,3 +142,11 @@ def test_watermark_drops_rows_older_than_the_watermark(spark):
     assert got[_ts(D2, 10)] == 1
     assert _ts(D1, 5) not in got  # older than the watermark when it arrived: dropped
     assert _ts(D2, 23) not in got  # still open: the watermark has not passed it
+
+
+def test_a_result_not_yet_published_reads_as_empty(spark):
+    from pyspark.sql import types as T
+
+    root = os.path.join(tempfile.mkdtemp(prefix="adpulse-empty-"), "result")
+    schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("views", T.LongType())])
+    assert read_result(spark, root, schema).count() == 0
