@@ -3,8 +3,10 @@
 In the ad log a single heavy watcher can hold a tenth (or more) of all rows.  A
 sort-merge join sends every row of a key to one task, so that task would do a
 tenth of the whole join.  :func:`salted_join` finds the hot keys - those holding
-at least ``min_share`` of the rows, so at most ``1 / min_share`` of them - with
-one partially-aggregated count per key.  Rows of a hot key get a salt from a
+at least ``min_share`` of the rows, so at most ``1 / min_share`` of them - in one
+scan with a frequent-items sketch (``approx_top_k``), which never shuffles the
+per-key counts.  A key misjudged near the threshold only changes how its rows
+are spread, never the result.  Rows of a hot key get a salt from a
 hash of the row (deterministic, so a retried task salts the same way), and
 only the hot keys' rows of the small side are replicated once per salt.  The
 join key becomes (key, salt): the hot key's rows spread over many tasks, every
@@ -24,16 +26,25 @@ _SALT = "__salt"
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> list:
-    """Non-NULL keys holding at least ``min_share`` of the rows of ``df``.
+    """Non-NULL keys holding (by a sketch's count) at least ``min_share`` of the rows of ``df``.
 
-    At most ``1 / min_share`` keys can qualify, which bounds what is collected.
+    One aggregate returns the row count and the sketch's ``1 / min_share`` most
+    frequent keys, which bounds what is collected.
     """
-    total = df.count()
-    if total == 0:
+    k = math.ceil(1 / min_share)
+    tracked = max(10_000, 10 * k)
+    row = (
+        df.where(F.col(key).isNotNull())
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"),
+        )
+        .first()
+    )
+    if row is None or not row["rows"]:
         return []
-    threshold = max(1, math.ceil(total * min_share))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return [r[0] for r in counts.where(F.col("__n") >= threshold).select(key).collect()]
+    threshold = min_share * row["rows"]
+    return [t["item"] for t in row["top"] if t["count"] >= threshold]
 
 
 def default_salts(df: DataFrame) -> int:
