@@ -150,3 +150,24 @@ def test_a_result_not_yet_published_reads_as_empty(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="adpulse-empty-"), "result")
     schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("views", T.LongType())])
     assert read_result(spark, root, schema).count() == 0
+
+
+def test_registered_hourly_stream_matches_batch_counts_for_closed_hours(spark):
+    from pyspark.sql import functions as F
+
+    from adpulse.plans import jobs, streams
+
+    from .conftest import data_root
+
+    d = os.path.join(data_root(), "sf0.01")
+    got = {r.hour_start: (r.rows, r.views, r.paid_views) for r in streams.stream_hourly_views_watermarked(spark, d).collect()}
+    ads = jobs.ad_views(spark, d).where(F.col("time_utc").isNotNull())
+    newest = ads.agg(F.max("time_utc")).first()[0]
+    hours = ads.groupBy(F.window("time_utc", "1 hour").start.alias("h")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("va_reward_reason").alias("views"), F.count("revenue_usd").alias("paid")
+    )
+    want = {r.h: (r.rows, r.views, r.paid) for r in hours.collect()}
+    closed = {h for h in want if h + dt.timedelta(hours=1) <= newest - dt.timedelta(hours=1)}
+    assert set(got) <= set(want)
+    assert closed <= set(got)
+    assert all(got[h] == want[h] for h in got)
