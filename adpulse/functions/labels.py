@@ -69,12 +69,11 @@ def trend_label(reason: str | Column = REASON, positions: tuple[str, ...] = POSI
     """
     r = _col(reason)
     words = "|".join(positions)
+    # Evaluated once per row: the cut, or '' when no position word occurs.
     prefix = F.regexp_extract(r, f"(?s)^(.*?(?:{words}))", 1)
-    return (
-        F.when(r.isNull(), F.lit(None).cast("string"))
-        .when(~r.contains(VALE_MARKER), F.lit(NOT_VALE))
-        .when(prefix != "", prefix)
-        .otherwise(r)
+    # A NULL reason fails the first test and yields NULL from the second branch.
+    return F.when(~r.contains(VALE_MARKER), F.lit(NOT_VALE)).otherwise(
+        F.coalesce(F.nullif(prefix, F.lit("")), r)
     )
 
 
