@@ -45,7 +45,7 @@ def unquote(field: Column) -> Column:
     """Strip the quotes of a quoted field and undouble inner quotes; '' becomes NULL."""
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     value = F.when(field.rlike(_QUOTED), inner).otherwise(field)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+    return F.nullif(value, F.lit(""))
 
 
 def _finite(x: Column) -> Column:
