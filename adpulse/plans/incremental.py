@@ -137,22 +137,39 @@ def player_table(state: DataFrame) -> DataFrame:
     )
 
 
+def _batch_order(key: str) -> tuple:
+    # Dates in calendar order, the NULL-date batch last.
+    return (key == NULL_BATCH, key)
+
+
 def _run_batches(
     store: StoredTable,
     source: DataFrame,
-    batches: Iterable[str],
+    batches: Iterable[str] | None,
     delta_of,
     stop_after: int | None,
 ) -> None:
     head = store.head()
     done = set(head.batches) if head else set()
-    pending = [k for k in batches if k not in done]
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    if not pending:
-        return
-    rows = source.withColumn(BATCH, batch_column()).where(F.col(BATCH).isin(pending))
-    deltas = store.write_deltas(delta_of(rows, by=(BATCH,)), BATCH, pending)
+    rows = source.withColumn(BATCH, batch_column())
+    if batches is not None:
+        pending = [k for k in batches if k not in done]
+        if stop_after is not None:
+            pending = pending[:stop_after]
+        if not pending:
+            return
+        rows = rows.where(F.col(BATCH).isin(pending))
+    elif done:
+        rows = rows.where(~F.col(BATCH).isin(sorted(done)))
+    # One job computes the delta of every pending batch; when the batches are
+    # not named, the batches it wrote are the pending ones.
+    deltas = store.write_deltas(delta_of(rows, by=(BATCH,)), BATCH, pending if batches is not None else None)
+    if batches is None:
+        pending = sorted(deltas, key=_batch_order)
+        if stop_after is not None:
+            pending = pending[:stop_after]
+        if not pending:
+            return
     for i, key in enumerate(pending):
         done = done | {key}
         head = store.apply_written(deltas[key], sorted(done), head, last_in_run=i == len(pending) - 1)
@@ -186,8 +203,7 @@ def merge_player_dimension(
     it now stands.
     """
     store = player_store(spark, root)
-    keys = date_batches(player_days) if batches is None else batches
-    _run_batches(store, player_days, keys, _player_rows, stop_after)
+    _run_batches(store, player_days, batches, _player_rows, stop_after)
     return player_table(store.read())
 
 
@@ -234,8 +250,7 @@ def upsert_view_counts(
     the batches missing from the newest version.  Returns the stored counts.
     """
     store = view_store(spark, root)
-    keys = date_batches(ad_views) if batches is None else batches
-    _run_batches(store, ad_views, keys, _view_rows, stop_after)
+    _run_batches(store, ad_views, batches, _view_rows, stop_after)
     return view_count_table(store.read())
 
 

@@ -97,15 +97,20 @@ class StoredTable:
         df.select(*self.schema.fieldNames()).write.parquet(path)
         return path
 
-    def write_deltas(self, rows: DataFrame, key: str, keys: list[str]) -> dict[str, str | None]:
+    def write_deltas(
+        self, rows: DataFrame, key: str, keys: list[str] | None = None
+    ) -> dict[str, str | None]:
         """Write the deltas of several batches in one job, partitioned by the batch column ``key``.
 
-        Returns the folder of each batch's delta (None when a batch has no rows).
+        Returns the folder of each batch's delta: for ``keys`` when given (None
+        for a batch without rows), else for every batch the job wrote.
         """
         folder = f"{self.root}/delta/{uuid.uuid4().hex}"
         rows.select(key, *self.schema.fieldNames()).write.partitionBy(key).parquet(folder)
-        present = set(self._files.names(folder))
-        return {k: (f"{folder}/{key}={k}" if f"{key}={k}" in present else None) for k in keys}
+        prefix = f"{key}="
+        present = {n[len(prefix):] for n in self._files.names(folder) if n.startswith(prefix)}
+        wanted = keys if keys is not None else list(present)
+        return {k: (f"{folder}/{prefix}{k}" if k in present else None) for k in wanted}
 
     def apply(self, delta: DataFrame, batches: list[str], head: Commit | None = None) -> Commit:
         """Add ``delta`` as the version after ``head`` (default: the newest).

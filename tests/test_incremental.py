@@ -76,3 +76,15 @@ def test_registered_merge_jobs_match_sql_on_odd_rows(spark):
     assert spark_rows(streams.player_view_counts_upsert(spark, odd)) == duck_rows(
         con, reach.PLAYER_VIEW_COUNTS_SQL
     )
+
+
+def test_unnamed_batches_are_found_by_the_delta_job_and_resume(spark):
+    ads = jobs.ad_views(spark, _sample())
+    root = _root("views-default")
+    incremental.upsert_view_counts(spark, ads, root, stop_after=4)
+    store = incremental.view_store(spark, root)
+    keys = incremental.date_batches(ads)
+    assert store.applied() == set(keys[:4])  # the earliest dates first
+    final = incremental.upsert_view_counts(spark, ads, root)
+    assert store.applied() == set(keys)
+    assert canonical(final.collect()) == canonical(reach.player_view_counts(ads).collect())
