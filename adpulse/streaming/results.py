@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.sources.files import HadoopFiles
@@ -35,15 +34,23 @@ def result_writer(root: str, finish=None):
 def read_result(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """The newest published result under ``root``.
 
-    Before the first micro-batch has been published the result is empty, with
-    ``schema`` when given.
+    Only attempts whose write committed (Spark's ``_SUCCESS`` marker) count, so
+    a micro-batch interrupted while publishing is never read.  Before the first
+    micro-batch has been published the result is empty, with ``schema`` when
+    given.
     """
-    if not HadoopFiles(spark, root).names(root):
-        if schema is None:
-            raise FileNotFoundError(f"no result has been published under {root}")
-        return spark.createDataFrame([], schema)
-    published = spark.read.parquet(root)
-    newest = published.agg(F.max("batch")).first()[0]
-    latest = published.where(F.col("batch") == newest)
-    attempt = latest.agg(F.min("attempt")).first()[0]
-    return latest.where(F.col("attempt") == attempt).drop("batch", "attempt")
+    files = HadoopFiles(spark, root)
+    batches = sorted(
+        (int(n.split("=", 1)[1]) for n in files.names(root) if n.startswith("batch=")), reverse=True
+    )
+    for batch in batches:
+        folder = f"{root}/batch={batch}"
+        done = sorted(
+            a for a in files.names(folder) if a.startswith("attempt=") and "_SUCCESS" in files.names(f"{folder}/{a}")
+        )
+        if done:
+            reader = spark.read.schema(schema) if schema is not None else spark.read
+            return reader.parquet(f"{folder}/{done[0]}")
+    if schema is None:
+        raise FileNotFoundError(f"no result has been published under {root}")
+    return spark.createDataFrame([], schema)
