@@ -33,3 +33,15 @@ def pearson_p_value(r: Column, n: Column) -> Column:
     a = ((n - 2) / 2.0).cast("double")
     p = F.call_function("try_reflect", F.lit(_BETA), F.lit("regularizedBeta"), x, a, F.lit(0.5))
     return F.when(r.isNotNull() & (n >= 3), p.cast("double"))
+
+
+def pearson_r_sql(cov: str, sd_x: str, sd_y: str) -> str:
+    """SQL text of :func:`pearson_r` over named columns."""
+    q = f"try_divide({cov}, {sd_x} * {sd_y})"
+    return f"CASE WHEN {q} IS NULL OR isnan({q}) THEN CAST(NULL AS DOUBLE) ELSE greatest(-1D, least(1D, {q})) END"
+
+
+def pearson_p_value_sql(r: str, n: str) -> str:
+    """SQL text of :func:`pearson_p_value` for an r expression and a count column."""
+    beta = f"try_reflect('{_BETA}', 'regularizedBeta', 1D - ({r}) * ({r}), CAST(({n} - 2) / 2D AS DOUBLE), 0.5D)"
+    return f"CASE WHEN ({r}) IS NOT NULL AND {n} >= 3 THEN CAST({beta} AS DOUBLE) END"

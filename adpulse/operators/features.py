@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import sql_fragments as Q
-from adpulse.functions.stats import pearson_p_value, pearson_r
+from adpulse.functions.stats import pearson_p_value_sql, pearson_r_sql
 from adpulse.operators.players import engagement_measures, known_players
 from adpulse.operators.reach import player_view_counts, watchers_by_payer
 
@@ -101,8 +101,8 @@ def correlation_matrix(features: DataFrame, cols: tuple[str, ...] = CORRELATED_F
     """Pearson r and p-value for every ordered pair of ``cols``, diagonal included.
 
     One aggregate computes the count, every standard deviation and every
-    covariance; r and p are derived once per unordered pair, and the one-row
-    result is reshaped into one row per ordered pair.
+    covariance; one projection derives r and p for each unordered pair and
+    reshapes the one-row result into one row per ordered pair.
     """
     data = features.select(*(F.col(c).cast("double").alias(c) for c in cols)).dropna()
     pairs = [(i, j) for i, j in product(range(len(cols)), repeat=2) if i < j]
@@ -111,22 +111,15 @@ def correlation_matrix(features: DataFrame, cols: tuple[str, ...] = CORRELATED_F
         *(F.stddev_samp(c).alias(f"sd_{i}") for i, c in enumerate(cols)),
         *(F.covar_samp(cols[i], cols[j]).alias(f"cov_{i}_{j}") for i, j in pairs),
     )
-    coefficients = moments.select(
-        "n",
-        *(pearson_r(F.col(f"cov_{i}_{j}"), F.col(f"sd_{i}"), F.col(f"sd_{j}")).alias(f"r_{i}_{j}") for i, j in pairs),
-    )
-    tests = coefficients.select(
-        "*", *(pearson_p_value(F.col(f"r_{i}_{j}"), F.col("n")).alias(f"p_{i}_{j}") for i, j in pairs)
-    )
+    r = {(i, j): pearson_r_sql(f"cov_{i}_{j}", f"sd_{i}", f"sd_{j}") for i, j in pairs}
     cells = []
     for i, j in product(range(len(cols)), repeat=2):
         if i == j:
-            r, p = "1.0D", "CAST(NULL AS DOUBLE)"
+            cells.append(f"'{cols[i]}', '{cols[j]}', n, 1.0D, CAST(NULL AS DOUBLE)")
         else:
-            a, b = min(i, j), max(i, j)
-            r, p = f"r_{a}_{b}", f"p_{a}_{b}"
-        cells.append(f"'{cols[i]}', '{cols[j]}', n, {r}, {p}")
-    return tests.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (var_x, var_y, n, r, p_value)")
+            rij = r[(min(i, j), max(i, j))]
+            cells.append(f"'{cols[i]}', '{cols[j]}', n, {rij}, {pearson_p_value_sql(rij, 'n')}")
+    return moments.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (var_x, var_y, n, r, p_value)")
 
 
 def watch_engagement_correlation(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
