@@ -82,3 +82,19 @@ def test_results_do_not_depend_on_partitioning(spark):
         lambda a, p: segments.watcher_economy_comparison(a, p),
     ):
         assert canonical(make(ads, days).collect()) == canonical(make(shuffled_ads, shuffled_days).collect())
+
+
+def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark):
+    d = os.path.join(data_root(), "odd")
+    names = ("late_ad_views", "placement_daily_revenue", "daily_engagement", "ad_log_load_audit")
+    settings = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.ansi.enabled": "false"}
+    base = {n: canonical(getattr(jobs, n)(spark, d).collect()) for n in names}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for n in names:
+            assert canonical(getattr(jobs, n)(spark, d).collect()) == base[n], n
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
