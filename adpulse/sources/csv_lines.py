@@ -48,30 +48,30 @@ def unquote(field: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def _finite(x: Column) -> Column:
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+def parse_value_sql(text: str, dtype: T.DataType) -> str:
+    """SQL that parses column ``text`` (unquoted, NULL if empty) into ``dtype``; NULL when invalid.
 
-
-def parse_value(text: Column, dtype: T.DataType) -> Column:
-    """Parse a field (already unquoted, NULL if empty) into ``dtype``; NULL when invalid."""
+    Written as SQL text so that a wide export (44 columns) is one projection
+    built in a single call.
+    """
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DateType):
-        return F.when(text.rlike(_DATE), text.try_cast("date"))
+        return f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast({text} AS DATE) END"
     if isinstance(dtype, T.TimestampType):
         # Read as UTC whatever the session time zone.
-        return F.when(text.rlike(_TIMESTAMP), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        return f"CASE WHEN {text} RLIKE r'{_TIMESTAMP}' THEN try_cast(concat({text}, 'Z') AS TIMESTAMP) END"
     if isinstance(dtype, T.BooleanType):
-        low = F.lower(text)
-        return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+        return f"CASE WHEN lower({text}) = 'true' THEN true WHEN lower({text}) = 'false' THEN false END"
     if isinstance(dtype, T.IntegerType):
-        return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+        return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS INT) END"
     if isinstance(dtype, T.LongType):
         # Any decimal number, rounded half-up to a whole number within 64 bits.
-        whole = text.try_cast("decimal(38,0)")
-        return F.when(text.rlike(_NUMBER), whole.try_cast("bigint"))
+        return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast(try_cast({text} AS DECIMAL(38,0)) AS BIGINT) END"
     if isinstance(dtype, T.DoubleType):
-        return F.when(text.rlike(_NUMBER), _finite(text.try_cast("double")))
+        # A decimal number that fits a double (1e999 does not).
+        value = f"try_cast({text} AS DOUBLE)"
+        return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < CAST('Infinity' AS DOUBLE) THEN {value} END"
     raise TypeError(f"no CSV rule for {dtype}")
 
 
@@ -99,10 +99,10 @@ def parse_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]]) -> Data
         "line_no",
         *(_field(F.col("__texts"), i).alias(f"__t{i}") for i in range(len(columns))),
     )
-    return texts.select(
+    return texts.selectExpr(
         "file_name",
         "line_no",
-        *(parse_value(F.col(f"__t{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(columns)),
+        *(f"{parse_value_sql(f'__t{i}', dtype)} AS `{name}`" for i, (name, dtype) in enumerate(columns)),
     )
 
 
@@ -126,17 +126,11 @@ def audit_lines(
     )
     # One flag per typed column: a value is present but does not parse.
     checks = [
-        (F.col(f"__t{i}").isNotNull() & parse_value(F.col(f"__t{i}"), dtype).isNull())
+        f"(__t{i} IS NOT NULL AND ({parse_value_sql(f'__t{i}', dtype)}) IS NULL)"
         for i, (_, dtype) in enumerate(columns)
         if not isinstance(dtype, T.StringType)
     ]
-    flagged = texts.select(
-        "file_name",
-        "line_no",
-        "line",
-        "__n",
-        F.array(*checks).alias("__bad"),
-    )
+    flagged = texts.selectExpr("file_name", "line_no", "line", "__n", f"array({', '.join(checks)}) AS __bad")
     is_data = F.col("line_no") != 1
     n = F.col("__n")
     any_bad = F.array_contains(F.col("__bad"), True)
