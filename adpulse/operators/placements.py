@@ -45,12 +45,17 @@ def _rank_order(measure: str, label: str) -> list[F.Column]:
     return [F.col(measure).desc_nulls_last(), F.col(label).asc_nulls_last()]
 
 
-def placement_ranking(ad_views: DataFrame) -> DataFrame:
-    """Rank placements (all VALE reasons collapsed into one) by revenue and by views."""
-    totals = ad_views.groupBy(L.placement().alias("placement")).agg(
+def _placement_totals(ad_views: DataFrame) -> DataFrame:
+    # Revenue in cents and views with revenue per placement.
+    return ad_views.groupBy(L.placement().alias("placement")).agg(
         money_sum_cents(L.REVENUE).alias("revenue_usd"),
         F.count(L.REVENUE).alias("views"),
     )
+
+
+def placement_ranking(ad_views: DataFrame) -> DataFrame:
+    """Rank placements (all VALE reasons collapsed into one) by revenue and by views."""
+    totals = _placement_totals(ad_views)
     by_revenue = number_rows(totals, _rank_order("revenue_usd", "placement"), "revenue_rank")
     return number_rows(by_revenue, _rank_order("views", "placement"), "view_rank")
 
@@ -72,12 +77,14 @@ def position_views(ad_views: DataFrame) -> DataFrame:
 
 def placement_revenue_rank(ad_views: DataFrame) -> DataFrame:
     """Placements by revenue (cents, half-up), ranked from 0, highest first."""
-    return placement_ranking(ad_views).select("placement", "revenue_usd", F.col("revenue_rank").alias("rank"))
+    totals = _placement_totals(ad_views).select("placement", "revenue_usd")
+    return number_rows(totals, _rank_order("revenue_usd", "placement"), "rank")
 
 
 def placement_view_rank(ad_views: DataFrame) -> DataFrame:
     """Placements by views with revenue, ranked from 0, most first."""
-    return placement_ranking(ad_views).select("placement", "views", F.col("view_rank").alias("rank"))
+    totals = _placement_totals(ad_views).select("placement", "views")
+    return number_rows(totals, _rank_order("views", "placement"), "rank")
 
 
 def position_view_counts(ad_views: DataFrame) -> DataFrame:
