@@ -2,11 +2,11 @@
 
 ``row_number()`` over a window with no partition key moves every row into a
 single partition.  Instead the rows are sorted globally (range-partitioned by
-the sort key), and ``monotonically_increasing_id`` - which encodes the
-partition index in its upper bits and the row's position inside the partition
-in its lower 33 bits - gives each row its place within its range.  Adding the
-number of rows in all earlier partitions gives the global number.  Only one
-row per partition, a table bounded by the partition count, is broadcast.
+the sort key) and stored with their range and their place in it.  Adding the
+number of rows in all earlier ranges gives the global number.  The ranges come
+from a sample, so sorting again could cut them elsewhere; storing the sorted
+rows makes counting and numbering see the same ranges.  Only one row per range,
+a table bounded by the partition count, is broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.session import stored
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -24,9 +26,13 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -
     deterministic.
     """
     part, local, size, offset = "__part", "__local", "__size", "__offset"
+    # The id holds the partition's index in its upper bits and the row's place in its lower 33.
     ident = F.monotonically_increasing_id()
-    ranged = df.orderBy(*order).select(
-        "*", F.shiftright(ident, 33).alias(part), ident.bitwiseAND(F.lit(_LOW_BITS)).alias(local)
+    ranged = stored(
+        df.orderBy(*order).select(
+            "*", F.shiftright(ident, 33).alias(part), ident.bitwiseAND(F.lit(_LOW_BITS)).alias(local)
+        ),
+        "numbered",
     )
     sizes = ranged.groupBy(part).agg((F.max(local) + 1).alias(size))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions at runtime, which keeps the hot player
@@ -100,3 +100,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/adpulse/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the shared work folder and read back.
+
+    This fixes the rows and cuts the lineage: a lost executor costs later stages
+    a read, not a recomputation.  The files live as long as the work folder.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
