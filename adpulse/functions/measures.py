@@ -22,23 +22,33 @@ def _col(c: str | Column) -> Column:
 
 
 def money(revenue: str | Column) -> Column:
-    """An amount as an exact decimal; NaN, infinities and amounts of 10^18 or more become NULL."""
+    """An amount as an exact decimal; NULL if it does not fit (10^18 or more, infinite or NaN)."""
     return _col(revenue).try_cast(MONEY)
 
 
 def money_sum(revenue: str | Column) -> Column:
-    """Exact sum of non-NULL amounts as a decimal; NULL when all are NULL."""
+    """Exact sum of the amounts that fit the exact type; NULL when there are none."""
     return F.sum(money(revenue))
 
 
+def money_rest(revenue: str | Column) -> Column:
+    """Sum, as a double, of the amounts that do not fit the exact type; NULL when there are none."""
+    return F.sum(F.when(money(revenue).isNull(), _col(revenue)))
+
+
+def money_total(exact: Column, rest: Column) -> Column:
+    """An exact sum and its rest together, as a double."""
+    return F.when(rest.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + rest)
+
+
 def money_sum_double(revenue: str | Column) -> Column:
-    """Exact sum of non-NULL amounts, returned as a double and not rounded."""
-    return money_sum(revenue).cast("double")
+    """Sum of all non-NULL amounts, exact where they fit, returned as a double and not rounded."""
+    return money_total(money_sum(revenue), money_rest(revenue))
 
 
 def money_sum_cents(revenue: str | Column) -> Column:
-    """Exact sum rounded half-up to cents, returned as a double."""
-    return F.round(money_sum(revenue), 2).cast("double")
+    """Sum of all non-NULL amounts rounded half-up to cents, returned as a double."""
+    return money_total(F.round(money_sum(revenue), 2), money_rest(revenue))
 
 
 def _trunc_div(num: Column, den: Column) -> Column:

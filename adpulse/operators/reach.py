@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import labels as L
 from adpulse.functions import sql_fragments as Q
-from adpulse.functions.measures import money_sum
+from adpulse.functions.measures import money_rest, money_sum, money_total
 from adpulse.operators.joins import salted_join
 from adpulse.operators.players import player_dimension
 
@@ -140,10 +140,15 @@ def daily_ad_revenue_per_player(ad_views: DataFrame, player_days: DataFrame) ->
     per_player_day = (
         ad_views.where(F.col("date").isNotNull())
         .groupBy("date", PLAYER)
-        .agg(money_sum(L.REVENUE).alias("revenue"), F.bool_or(L.counted_view()).alias("watched"))
+        .agg(
+            money_sum(L.REVENUE).alias("exact"),
+            money_rest(L.REVENUE).alias("rest"),
+            F.bool_or(L.counted_view()).alias("watched"),
+        )
     )
     ads = per_player_day.groupBy("date").agg(
-        F.round(F.sum("revenue"), 2).cast("double").alias("ad_revenue_usd"),
+        money_total(F.round(F.sum("exact"), 2), F.sum("rest")).alias("ad_revenue_usd"),
+        money_total(F.sum("exact"), F.sum("rest")).alias("revenue"),
         F.count_if(F.col(PLAYER).isNotNull() & F.col("watched")).alias("watchers"),
     )
     daily = active.join(ads, "date", "full")
@@ -154,8 +159,8 @@ def daily_ad_revenue_per_player(ad_views: DataFrame, player_days: DataFrame) ->
         active_n.alias("active_players"),
         watchers_n.alias("watchers"),
         "ad_revenue_usd",
-        F.when(active_n > 0, F.col("ad_revenue_usd") / active_n).alias("revenue_per_active_player"),
-        F.when(watchers_n > 0, F.col("ad_revenue_usd") / watchers_n).alias("revenue_per_watcher"),
+        F.when(active_n > 0, F.col("revenue") / active_n).alias("revenue_per_active_player"),
+        F.when(watchers_n > 0, F.col("revenue") / watchers_n).alias("revenue_per_watcher"),
     )
 
 
@@ -270,12 +275,13 @@ watching AS (
     SELECT date, count(DISTINCT global_user_id) AS watchers FROM ad_views
     WHERE date IS NOT NULL AND global_user_id IS NOT NULL
       AND va_reward_reason IS NOT NULL AND revenue_usd IS NOT NULL GROUP BY date),
-revenue AS (SELECT date, {Q.MONEY_CENTS} AS ad_revenue_usd FROM ad_views WHERE date IS NOT NULL GROUP BY date),
+revenue AS (SELECT date, {Q.MONEY_CENTS} AS ad_revenue_usd, {Q.MONEY_EXACT} AS revenue
+            FROM ad_views WHERE date IS NOT NULL GROUP BY date),
 days AS (SELECT date FROM active UNION SELECT date FROM watching UNION SELECT date FROM revenue)
 SELECT d.date, coalesce(a.active_players, 0) AS active_players, coalesce(w.watchers, 0) AS watchers,
        r.ad_revenue_usd,
-       CASE WHEN coalesce(a.active_players, 0) > 0 THEN r.ad_revenue_usd / a.active_players END AS revenue_per_active_player,
-       CASE WHEN coalesce(w.watchers, 0) > 0 THEN r.ad_revenue_usd / w.watchers END AS revenue_per_watcher
+       CASE WHEN coalesce(a.active_players, 0) > 0 THEN r.revenue / a.active_players END AS revenue_per_active_player,
+       CASE WHEN coalesce(w.watchers, 0) > 0 THEN r.revenue / w.watchers END AS revenue_per_watcher
 FROM days d LEFT JOIN active a ON d.date = a.date LEFT JOIN watching w ON d.date = w.date
 LEFT JOIN revenue r ON d.date = r.date
 """

@@ -37,14 +37,12 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 def scale_conf(input_bytes: int, cores: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
     """Settings that size scans and shuffles for ``input_bytes`` of input on ``cores`` cores.
 
-    The initial shuffle partition count aims at ``partition_bytes`` per
-    partition if a shuffle moved the whole input, between two and ten waves of
-    the cluster (most shuffles here carry pre-aggregated rows, far smaller than
-    the input, and too many partitions overload the shuffle bookkeeping);
+    The initial shuffle partition count gives ``partition_bytes`` per partition
+    if a shuffle moves the whole input, and at least two waves of the cluster;
     adaptive execution then coalesces small partitions and splits skewed ones
     at runtime.
     """
-    partitions = min(max(2 * cores, -(-input_bytes // partition_bytes)), 10 * cores)
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
         "spark.sql.shuffle.partitions": str(partitions),

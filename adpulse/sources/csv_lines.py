@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One field after its leading comma: a fully quoted value (ending at a comma or
-# the line end), or any run of characters up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'(?s)^"(?:[^"]|"")*"$'
+# One field after its leading comma, up to the next comma outside double quotes; a
+# quote that never closes is ordinary text.  Possessive repeats run without
+# recursion, so a field may be of any length.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|")*+)'
+_QUOTED = r'(?s)^"[^"]*+(?:""[^"]*+)*+"$'
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions import labels as L
-from adpulse.functions.measures import money
+from adpulse.functions.measures import money_rest, money_sum, money_total
 from adpulse.streaming.results import result_writer
 
-DEFAULT_WATERMARK = "1 hour"
+# Ordinary late rows are logged up to three days after their view.
+DEFAULT_WATERMARK = "4 days"
 
 
 def _start(aggregate: DataFrame, root: str, checkpoint: str, finish=None, available_now=True):
@@ -44,7 +45,7 @@ def _finish_placements(batch: DataFrame) -> DataFrame:
         "placement",
         "rows",
         "views",
-        F.round(F.col("revenue_exact"), 2).cast("double").alias("revenue_usd"),
+        money_total(F.round("revenue_exact", 2), F.col("revenue_rest")).alias("revenue_usd"),
     )
 
 
@@ -55,7 +56,8 @@ def placement_totals(
     agg = ad_log.groupBy(L.placement().alias("placement")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(L.REVENUE).alias("views"),
-        F.sum(money(L.REVENUE)).alias("revenue_exact"),
+        money_sum(L.REVENUE).alias("revenue_exact"),
+        money_rest(L.REVENUE).alias("revenue_rest"),
     )
     return _start(agg, root, checkpoint, _finish_placements, available_now)
 

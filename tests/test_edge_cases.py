@@ -6,6 +6,7 @@ All player ids, reasons and amounts below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -151,8 +152,27 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
             spark.conf.set(k, v)
 
 
-def test_unusable_amounts_do_not_fail_the_sum(spark):
-    ads = _ads(spark, [Row(D1, 1, None, "FREE_TOKENS", float("nan")), Row(D1, 1, None, "FREE_TOKENS", 0.25),
-                       Row(D1, 1, None, "FREE_TOKENS", 1e30)])
-    got = placements.revenue_by_reason(ads).collect()
-    assert [tuple(r) for r in got] == [("FREE_TOKENS", 0.25)]
+def test_every_amount_counts(spark):
+    def total(*amounts):
+        ads = _ads(spark, [Row(D1, 1, None, "FREE_TOKENS", amount) for amount in amounts])
+        return placements.revenue_by_reason(ads).first()[1], placements.placement_ranking(ads).first().revenue_usd
+
+    assert total(1e18, 0.25) == (1e18, 1e18)
+    assert total(1e30, None, 1e30) == (2e30, 2e30)
+    assert total(float("inf"), 0.25) == (float("inf"), float("inf"))
+    assert all(math.isnan(x) for x in total(float("nan"), 0.25))
+    assert total(0.125, 0.25) == (0.375, 0.38)
+
+
+def test_ranks_are_dense_over_many_rows(spark):
+    rows = spark.range(300_000).selectExpr("id", "id % 1000 as a", "repeat('x', 20) as wide")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        once = number_rows(rows, [F.col("a").desc(), F.col("id").asc()], "n")
+        twice = number_rows(once, [F.col("a").asc(), F.col("id").desc()], "m")
+        got = twice.agg(
+            F.count("*"), F.count_distinct("n"), F.max("n"), F.count_distinct("m"), F.max("m"), F.min("m")
+        ).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (300_000, 300_000, 299_999, 300_000, 299_999, 0)

@@ -280,3 +280,14 @@ def test_ad_log_audit_matches_an_independent_parser(spark):
 
     _check_table(spark, "ad_view_lines", AD_VIEWS_COLUMNS, loads.ad_log_load,
                  loads.ad_log_load_audit, loads.AD_LOG_HEADER)
+
+
+def test_long_quoted_fields_and_inner_quotes(spark):
+    from pyspark.sql import functions as F
+
+    from adpulse.sources.csv_lines import split_fields, unquote
+
+    long = 'a,""' * 250_000
+    lines = [(f'1,"{long}",2',), ('ab"c,d"e,f',), ('"open,b',)]
+    fields = spark.createDataFrame(lines, "line string").select(F.transform(split_fields(F.col("line")), unquote))
+    assert [r[0] for r in fields.collect()] == [["1", 'a,"' * 250_000, "2"], ['ab"c,d"e', "f"], ['"open', "b"]]

@@ -50,6 +50,6 @@ def test_scale_settings_follow_the_input_size():
     small = scale_conf(10 * 2**20, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_conf(100 * 2**40, cores=8000)
-    assert big["spark.sql.shuffle.partitions"] == "80000"  # capped at ten waves
+    assert big["spark.sql.shuffle.partitions"] == "409600"  # 256 MB each
     mid = scale_conf(2**40, cores=1000)
     assert mid["spark.sql.shuffle.partitions"] == "4096"
