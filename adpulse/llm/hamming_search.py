@@ -81,8 +81,11 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     n_code_blocks = -(-codes.count() // CODE_BLOCK) or 1
 
     def blocks(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        place = F.pmod(F.xxhash64("id"), F.lit(n_own)).alias(own)
-        return rows.select("id", "code", place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+        # Both sides need the same type here, or equal blocks would hash to different tasks.
+        place = F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own)
+        dealt = rows.select("id", "code", place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+        # The blocks are small but take long to search, so they must not be packed into few tasks.
+        return dealt.repartition(4 * n_own * n_other, "q", "c")
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         to_codes = lambda table: table["code"].to_numpy().astype(np.int64).view(np.uint64)
