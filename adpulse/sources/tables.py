@@ -9,8 +9,10 @@ values into NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from adpulse.schemas import AD_VIEWS_SCHEMA, LINES_SCHEMA, PLAYER_DAYS_SCHEMA
+from adpulse.sources.csv_lines import parse_value_sql
 from adpulse.sources.files import HadoopFiles
 
 
@@ -40,20 +42,32 @@ def read_player_day_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    # Header skipped, columns bound by position, bad values become NULL, and
-    # spaces kept: reward reasons and country names are space-sensitive.
-    return (
-        spark.read.schema(schema)
+    # Header skipped, columns bound by position, and spaces kept: reward reasons
+    # and country names are space-sensitive.  Fields are read as text and then
+    # parsed, so that whole numbers written as decimals (``12.0``) are not lost.
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    fields = (
+        spark.read.schema(text)
         .options(
             header=True,
             encoding="UTF-8",
             mode="PERMISSIVE",
             enforceSchema=True,
+            escape='"',
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
         .csv(path)
     )
+    whole = {f.name for f in schema.fields if isinstance(f.dataType, T.IntegerType)}
+    return fields.selectExpr(
+        *[
+            f"try_cast({parse_value_sql(f.name, T.LongType())} AS INT) AS {f.name}"
+            if f.name in whole
+            else f"{parse_value_sql(f.name, f.dataType)} AS {f.name}"
+            for f in schema.fields
+        ]
+    )
 
 
 def read_ad_views_csv(spark: SparkSession, path: str) -> DataFrame:

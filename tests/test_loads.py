@@ -291,3 +291,13 @@ def test_long_quoted_fields_and_inner_quotes(spark):
     lines = [(f'1,"{long}",2',), ('ab"c,d"e,f',), ('"open,b',)]
     fields = spark.createDataFrame(lines, "line string").select(F.transform(split_fields(F.col("line")), unquote))
     assert [r[0] for r in fields.collect()] == [["1", 'a,"' * 250_000, "2"], ['ab"c,d"e', "f"], ['"open', "b"]]
+
+
+def test_csv_files_with_decimal_ids_and_doubled_quotes(spark, tmp_path):
+    from adpulse.sources import read_ad_views_csv
+
+    # Made-up rows.
+    rows = ['2026-03-02,3015366775.0,2026-03-02 10:00:00,"say ""hi"", now",2.5', "2026-03-02,30153667751,,x,"]
+    (tmp_path / "ads.csv").write_text("\n".join(["date,id,time,reason,revenue", *rows]) + "\n")
+    got = read_ad_views_csv(spark, str(tmp_path)).orderBy("global_user_id").collect()
+    assert [(r[1], r[3], r[4]) for r in got] == [(3015366775, 'say "hi", now', 2.5), (30153667751, "x", None)]
