@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.operators import approx, features, loads, placements, players, quality, reach, segments
+from adpulse.operators import approx, features, journeys, loads, placements, players, quality, reach, segments
 from adpulse.sources.tables import (
     read_ad_view_lines,
     read_ad_views,
@@ -407,3 +407,28 @@ def cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_ad_revenue_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`adpulse.operators.reach.daily_ad_revenue_per_player` on the ad log and the daily snapshot."""
     return reach.daily_ad_revenue_per_player(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def placement_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per placement, which one players watch next in the same sitting, or that they stop."""
+    return journeys.placement_transitions(ad_views(spark, data_dir))
+
+
+def first_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First purchases credited to the ad placement watched last before them."""
+    return journeys.first_purchase_attribution(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def new_player_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue of new players per registration date, by ads watched on the first day."""
+    return journeys.new_player_cohorts(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def first_vale_view_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play around a player's first VALE view, beside players without one on the same dates."""
+    return journeys.first_vale_view_effect(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def player_churn_scores(spark: SparkSession, data_dir: str, cutoff: str = "2026-04-19") -> DataFrame:
+    """Every recently active player's chance of staying away in the week after ``cutoff``."""
+    return journeys.player_churn_scores(ad_views(spark, data_dir), player_days(spark, data_dir), cutoff)

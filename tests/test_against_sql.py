@@ -10,12 +10,16 @@ import os
 
 import pytest
 
-from adpulse.operators import features, placements, players, quality, reach, segments
+from adpulse.operators import features, journeys, placements, players, quality, reach, segments
 from adpulse.plans import jobs, streams
 
 from .conftest import data_root, duck_for, duck_rows, spark_rows
 
 CASES = {
+    "placement_transitions": (jobs.placement_transitions, journeys.PLACEMENT_TRANSITIONS_SQL),
+    "first_purchase_attribution": (jobs.first_purchase_attribution, journeys.FIRST_PURCHASE_ATTRIBUTION_SQL),
+    "new_player_cohorts": (jobs.new_player_cohorts, journeys.NEW_PLAYER_COHORTS_SQL),
+    "first_vale_view_effect": (jobs.first_vale_view_effect, journeys.FIRST_VALE_VIEW_EFFECT_SQL),
     "revenue_by_reason": (jobs.revenue_by_reason, placements.REVENUE_BY_REASON_SQL),
     "placement_ranking": (jobs.placement_ranking, placements.PLACEMENT_RANKING_SQL),
     "label_ad_views": (jobs.label_ad_views, placements.LABELLED_AD_VIEWS_SQL),
