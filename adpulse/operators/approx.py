@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adpulse.functions import labels as L
 from adpulse.functions.measures import MS_PER_MINUTE
 from adpulse.operators.players import player_dimension
-from adpulse.operators.reach import ad_player_stats
+from adpulse.operators.reach import watchers
 from adpulse.operators.segments import segmented_player_days
 
 # log2 of the sketch's bucket count: 2^14 buckets, about 0.8% standard error.
@@ -34,15 +34,14 @@ def approx_daily_watchers(ad_views: DataFrame) -> DataFrame:
 
 
 def approx_country_reach(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
-    """Estimated distinct ad-watching players per registration country."""
+    """Distinct ad-watching players per registration country.
+
+    Finding each player's country leaves one row per player, so the figure is a
+    plain count; it is a double like the other dashboard estimates.
+    """
     dim = player_dimension(player_days).select("player_id", "country")
-    watching = ad_player_stats(ad_views).where("has_reason").select(
-        "player_id", F.lit(True).alias("watches")
-    )
-    joined = dim.join(watching, "player_id", "left")
-    return joined.groupBy("country").agg(
-        _distinct_estimate(F.when(F.col("watches"), F.col("player_id"))).alias("est_watchers")
-    )
+    joined = dim.join(watchers(ad_views).withColumn("watches", F.lit(True)), "player_id", "left")
+    return joined.groupBy("country").agg(F.count("watches").cast("double").alias("est_watchers"))
 
 
 def approx_minutes_median_by_segment(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:

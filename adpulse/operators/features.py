@@ -102,7 +102,9 @@ def correlation_matrix(features: DataFrame, cols: tuple[str, ...] = CORRELATED_F
 
     One aggregate computes the count, every standard deviation and every
     covariance; one projection derives r and p for each unordered pair and
-    reshapes the one-row result into one row per ordered pair.
+    reshapes the one-row result into one row per ordered pair.  Every pair is
+    taken over the same rows, those with a value in all ``cols``; ``n`` is their
+    number.  Fill missing values first where they stand for 0.
     """
     data = features.select(*(F.col(c).cast("double").alias(c) for c in cols)).dropna()
     pairs = [(i, j) for i, j in product(range(len(cols)), repeat=2) if i < j]

@@ -2,16 +2,17 @@
 
 In the ad log a single heavy watcher can hold a tenth (or more) of all rows.  A
 sort-merge join sends every row of a key to one task, so that task would do a
-tenth of the whole join.  :func:`salted_join` finds the hot keys - those holding
-at least ``min_share`` of the rows, so at most ``1 / min_share`` of them - in one
+tenth of the whole join.  :func:`salted_join` finds the hot keys - those with
+more rows than an even partition holds, so at most one per partition - in one
 scan with a frequent-items sketch (``approx_top_k``), which never shuffles the
 per-key counts.  A key misjudged near the threshold only changes how its rows
-are spread, never the result.  Rows of a hot key get a salt from a
-hash of the row (deterministic, so a retried task salts the same way), and
-only the hot keys' rows of the small side are replicated once per salt.  The
-join key becomes (key, salt): the hot key's rows spread over many tasks, every
-other key keeps salt 0, and each input is scanned once by the join.  Adaptive
-execution's skew-join splitting stays on as a second line of defence.
+are spread, never the result.  A hot key gets salts in proportion to its rows:
+each of its rows takes one by a hash of the row (deterministic, so a retried
+task salts the same way), and its row of the small side is repeated once per
+salt.  All salts together number at most three per partition.  The join key
+becomes (key, salt), every other key keeps salt 0, and each input is scanned
+once by the join.  Adaptive execution's skew-join splitting stays on as a second
+line of defence.
 """
 
 from __future__ import annotations
@@ -20,18 +21,21 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_MIN_SHARE = 0.01
+# The sketch follows at most this many keys; adaptive execution splits what is left.
+MAX_HOT_KEYS = 50_000
 _SALT = "__salt"
+_SALTS = "__salts"
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> list:
-    """Non-NULL keys holding (by a sketch's count) at least ``min_share`` of the rows of ``df``.
+def hot_key_shares(df: DataFrame, key: str, min_share: float) -> dict:
+    """Non-NULL keys holding (by a sketch's count) at least ``min_share`` of the rows of ``df``, with their share.
 
     One aggregate returns the row count and the sketch's ``1 / min_share`` most
     frequent keys, which bounds what is collected.
     """
-    k = math.ceil(1 / min_share)
+    k = min(math.ceil(1 / min_share), MAX_HOT_KEYS)
     tracked = max(10_000, 10 * k)
     row = (
         df.where(F.col(key).isNotNull())
@@ -42,9 +46,14 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> l
         .first()
     )
     if row is None or not row["rows"]:
-        return []
-    threshold = min_share * row["rows"]
-    return [t["item"] for t in row["top"] if t["count"] >= threshold]
+        return {}
+    shares = {t["item"]: t["count"] / row["rows"] for t in row["top"]}
+    return {item: share for item, share in shares.items() if share >= min_share}
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """The keys of :func:`hot_key_shares`."""
+    return list(hot_key_shares(df, key, min_share))
 
 
 def default_salts(df: DataFrame) -> int:
@@ -57,27 +66,33 @@ def salted_join(
     small: DataFrame,
     key: str,
     how: str = "left",
-    min_share: float = DEFAULT_MIN_SHARE,
+    min_share: float | None = None,
     hot: list | None = None,
     salts: int | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the hot keys of ``big`` salted.
 
-    ``small`` must have at most one row per key, which bounds the replication
-    to ``len(hot) * salts`` rows.  ``how`` is an inner or a left join (big on
-    the left).  ``hot`` may name the hot keys when they are already known.
+    ``small`` must have at most one row per key.  ``how`` is an inner or a left
+    join (big on the left).  ``salts`` is the number of partitions to spread
+    over, ``min_share`` the share of the rows that makes a key hot (default: that
+    of one partition).  ``hot`` may name the hot keys when they are already
+    known; each is then spread over all partitions.
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError(f"unsupported join type for a salted join: {how}")
-    keys = hot_keys(big, key, min_share) if hot is None else list(hot)
-    if not keys:
-        return big.join(small, key, how)
     n = salts or default_salts(big)
-    is_hot = F.coalesce(F.col(key).isin(keys), F.lit(False))
+    shares = hot_key_shares(big, key, min_share or 1 / n) if hot is None else dict.fromkeys(hot, 1.0)
+    if not shares:
+        return big.join(small, key, how)
+    # At most one row per partition, so it can be broadcast.
+    schema = T.StructType([T.StructField(key, big.schema[key].dataType), T.StructField(_SALTS, T.IntegerType())])
+    spread = F.broadcast(
+        big.sparkSession.createDataFrame([(k, min(n, math.ceil(2 * share * n))) for k, share in shares.items()], schema)
+    )
+    of_key = F.coalesce(F.col(_SALTS), F.lit(1))
     row_hash = F.xxhash64(*(F.col(c) for c in big.columns))
-    big_salted = big.withColumn(_SALT, F.when(is_hot, F.pmod(row_hash, F.lit(n))).otherwise(F.lit(0)).cast("int"))
-    small_salted = small.withColumn(
-        _SALT,
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
+    big_salted = big.join(spread, key, "left").withColumn(_SALT, F.pmod(row_hash, of_key).cast("int")).drop(_SALTS)
+    small_salted = (
+        small.join(spread, key, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), of_key - 1))).drop(_SALTS)
     )
     return big_salted.join(small_salted, [key, _SALT], how).drop(_SALT)

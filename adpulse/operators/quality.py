@@ -50,14 +50,18 @@ def repeated_ad_view_rows(ad_views: DataFrame) -> DataFrame:
 
 
 def repeated_player_days(player_days: DataFrame) -> DataFrame:
-    """(player, date) pairs with several snapshot rows, and whether the copies are identical."""
-    keyed = player_days.where(F.col("global_user_id").isNotNull() & F.col("date").isNotNull())
-    variants = keyed.groupBy(*PLAYER_DAYS_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    """(player, date) pairs with several snapshot rows, and whether the copies are identical.
+
+    Copies are identical when the least and the greatest row are equal, which
+    one aggregate finds.
+    """
+    row = F.struct(*PLAYER_DAYS_NAMES)
     return (
-        variants.groupBy(F.col("global_user_id").alias("player_id"), "date")
-        .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("variants"))
+        player_days.where(F.col("global_user_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy(F.col("global_user_id").alias("player_id"), "date")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("least"), F.max(row).alias("greatest"))
         .where(F.col("copies") > 1)
-        .select("player_id", "date", "copies", (F.col("variants") == 1).alias("identical"))
+        .select("player_id", "date", "copies", F.col("least").eqNullSafe(F.col("greatest")).alias("identical"))
     )
 
 

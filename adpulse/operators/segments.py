@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import sql_fragments as Q
+from adpulse.functions.labels import counted_view
 from adpulse.functions.measures import avg_minutes_rounded, mean_minutes
 from adpulse.operators.features import player_features
 from adpulse.operators.players import earliest_country, known_players, lifetime_payer
@@ -25,6 +26,8 @@ from adpulse.operators.reach import ad_player_stats
 ADS = "ADS"
 NONE = "NONE"
 PLAYER = "global_user_id"
+# Columns that tell apart the snapshot rows without a player.
+SPREAD_BY = ("date", "playtime_daily", "session_count_daily", "tokens_stash")
 
 
 def segment_label(counted_views) -> F.Column:
@@ -34,10 +37,8 @@ def segment_label(counted_views) -> F.Column:
 
 def ad_watchers(ad_views: DataFrame) -> DataFrame:
     """Players with at least one counted view (the 'ADS' segment)."""
-    stats = ad_player_stats(ad_views)
-    return stats.where((F.col("vale_views") + F.col("not_vale_views")) > 0).select(
-        "player_id", F.lit(True).alias("watches")
-    )
+    counted = ad_views.where(F.col(PLAYER).isNotNull() & counted_view())
+    return counted.select(F.col(PLAYER).alias("player_id")).distinct().withColumn("watches", F.lit(True))
 
 
 def watch_segments(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
@@ -49,9 +50,16 @@ def watch_segments(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
 
 
 def segmented_player_days(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
-    """Every snapshot row with its player's whole-period segment (NULL for a NULL player)."""
+    """Every snapshot row with its player's whole-period segment (NULL for a NULL player).
+
+    Rows without a player match nobody; a hash of their figures takes the place
+    of the id, so that a shuffled join deals them over all tasks.
+    """
     watchers = ad_watchers(ad_views).withColumnRenamed("player_id", "__player")
-    joined = player_days.join(watchers, player_days[PLAYER] == watchers["__player"], "left")
+    spread = F.coalesce(player_days[PLAYER], F.xxhash64(*(player_days[c] for c in SPREAD_BY)))
+    joined = player_days.join(
+        watchers, (spread == watchers["__player"]) & player_days[PLAYER].isNotNull(), "left"
+    )
     segment = (
         F.when(F.col(PLAYER).isNull(), F.lit(None).cast("string"))
         .when(F.col("watches"), F.lit(ADS))

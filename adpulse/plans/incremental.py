@@ -10,6 +10,11 @@ Two jobs:
   per-player counts.  Sums are not idempotent, so the commit log records which
   batches each version contains: a restart neither skips nor repeats a batch.
 
+Rows arrive in *deliveries*, each with a name of its own (a day's file, a
+stream's batch number).  A batch is one date of one delivery: rows that arrive
+late for an old date come in another delivery and are added, while running a
+delivery again adds only what its first run left out.
+
 The deltas of all pending batches are computed by one Spark job that
 aggregates the input per (batch, player) - partial aggregation absorbs the
 heavy watcher - and writes them partitioned by batch.  The batches are then
@@ -22,6 +27,7 @@ the stored table, and reading parts back from files cuts the lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +92,6 @@ def batch_rows(df: DataFrame, key: str, column: str = "date") -> DataFrame:
 
 
 
-
 BATCH = "batch"
 
 
@@ -142,36 +147,48 @@ def _batch_order(key: str) -> tuple:
     return (key == NULL_BATCH, key)
 
 
+def _only(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    # Rows of the named batches; a plain filter on the date, so the scan can use it.
+    days = [dt.date.fromisoformat(k) for k in keys if k != NULL_BATCH]
+    dated = F.col("date").isin(days)
+    return rows.where(dated | F.col("date").isNull() if NULL_BATCH in keys else dated)
+
+
+def _without(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    # Rows of all other batches.
+    days = [dt.date.fromisoformat(k) for k in keys if k != NULL_BATCH]
+    if days:
+        rows = rows.where(F.col("date").isNull() | ~F.col("date").isin(days))
+    return rows.where(F.col("date").isNotNull()) if NULL_BATCH in keys else rows
+
+
 def _run_batches(
     store: StoredTable,
     source: DataFrame,
+    delivery: str,
     batches: Iterable[str] | None,
     delta_of,
     stop_after: int | None,
 ) -> None:
     head = store.head()
     done = set(head.batches) if head else set()
-    rows = source.withColumn(BATCH, batch_column())
-    if batches is not None:
-        pending = [k for k in batches if k not in done]
-        if stop_after is not None:
-            pending = pending[:stop_after]
+    name = f"{delivery}/"
+    earlier = {k.removeprefix(name) for k in done if k.startswith(name)}
+    if batches is None:
+        pending = None
+        rows = _without(source, earlier)
+    else:
+        pending = [k for k in batches if k not in earlier][:stop_after]
         if not pending:
             return
-        rows = rows.where(F.col(BATCH).isin(pending))
-    elif done:
-        rows = rows.where(~F.col(BATCH).isin(sorted(done)))
+        rows = _only(source, pending)
     # One job computes the delta of every pending batch; when the batches are
     # not named, the batches it wrote are the pending ones.
-    deltas = store.write_deltas(delta_of(rows, by=(BATCH,)), BATCH, pending if batches is not None else None)
-    if batches is None:
-        pending = sorted(deltas, key=_batch_order)
-        if stop_after is not None:
-            pending = pending[:stop_after]
-        if not pending:
-            return
+    deltas = store.write_deltas(delta_of(rows.withColumn(BATCH, batch_column()), by=(BATCH,)), BATCH, pending)
+    if pending is None:
+        pending = sorted(deltas, key=_batch_order)[:stop_after]
     for i, key in enumerate(pending):
-        done = done | {key}
+        done = done | {name + key}
         head = store.apply_written(deltas[key], sorted(done), head, last_in_run=i == len(pending) - 1)
 
 
@@ -191,19 +208,20 @@ def merge_player_dimension(
     spark: SparkSession,
     player_days: DataFrame,
     root: str,
+    delivery: str,
     batches: list[str] | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Merge the snapshot into the stored player table at ``root``, one date at a time.
 
-    ``player_days`` holds the arriving rows (one day in a daily run, or many
-    when catching up).  Batches already in the newest version are skipped, so
-    a stopped job resumes where it left off.  ``stop_after`` merges at most
+    ``player_days`` holds the rows of one ``delivery`` (one day in a daily run,
+    or many when catching up).  Its dates already in the newest version are
+    skipped, so a stopped job resumes where it left off.  ``stop_after`` merges at most
     that many batches (to stop early on purpose).  Returns the stored table as
     it now stands.
     """
     store = player_store(spark, root)
-    _run_batches(store, player_days, batches, _player_rows, stop_after)
+    _run_batches(store, player_days, delivery, batches, _player_rows, stop_after)
     return player_table(store.read())
 
 
@@ -241,16 +259,18 @@ def upsert_view_counts(
     spark: SparkSession,
     ad_views: DataFrame,
     root: str,
+    delivery: str,
     batches: list[str] | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Add the ad log to the stored view counts at ``root``, one log date at a time.
 
-    The commit log names the batches in each version; a restart applies exactly
-    the batches missing from the newest version.  Returns the stored counts.
+    ``ad_views`` holds the rows of one ``delivery``, whose name no other rows may
+    have.  The commit log names the dates of each delivery in each version; a
+    restart applies exactly those missing from the newest version.  Returns the stored counts.
     """
     store = view_store(spark, root)
-    _run_batches(store, ad_views, batches, _view_rows, stop_after)
+    _run_batches(store, ad_views, delivery, batches, _view_rows, stop_after)
     return view_count_table(store.read())
 
 

@@ -103,10 +103,11 @@ class StoredTable:
         """Write the deltas of several batches in one job, partitioned by the batch column ``key``.
 
         Returns the folder of each batch's delta: for ``keys`` when given (None
-        for a batch without rows), else for every batch the job wrote.
+        for a batch without rows), else for every batch the job wrote.  Rows are
+        brought together by batch first, so that a batch has few files.
         """
         folder = f"{self.root}/delta/{uuid.uuid4().hex}"
-        rows.select(key, *self.schema.fieldNames()).write.partitionBy(key).parquet(folder)
+        rows.select(key, *self.schema.fieldNames()).hint("rebalance", key).write.partitionBy(key).parquet(folder)
         prefix = f"{key}="
         present = {n[len(prefix):] for n in self._files.names(folder) if n.startswith(prefix)}
         wanted = keys if keys is not None else list(present)

@@ -93,13 +93,13 @@ def stream_hourly_views_watermarked(spark: SparkSession, data_dir: str) -> DataF
 def player_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player table after merging the snapshot one date at a time."""
     root = fresh_dir(spark, "player_dimension_merge")
-    return incremental.merge_player_dimension(spark, player_days(spark, data_dir), root)
+    return incremental.merge_player_dimension(spark, player_days(spark, data_dir), root, delivery="all")
 
 
 def player_view_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-player view counts after adding the ad log one date at a time."""
     root = fresh_dir(spark, "player_view_counts_upsert")
-    return incremental.upsert_view_counts(spark, ad_views(spark, data_dir), root)
+    return incremental.upsert_view_counts(spark, ad_views(spark, data_dir), root, delivery="all")
 
 
 

@@ -152,6 +152,44 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
             spark.conf.set(k, v)
 
 
+def test_a_key_of_half_a_percent_is_spread_over_many_partitions(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "400",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        big = spark.range(0, 100_000).select(
+            F.when(F.col("id") % 200 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
+        )
+        small = spark.range(0, 100_000).select(F.col("id").alias("k"), F.lit(1).alias("w"))
+        rows = salted_join(big, small, "k").where("k = 7").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in rows) == 501 and len(rows) > 1
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
+def test_snapshot_rows_without_a_player_are_spread(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        snap = _snap(spark, [dict(date=D1, playtime_daily=i) for i in range(400)] + [dict(date=D1, global_user_id=1)])
+        ads = _ads(spark, [Row(D1, 1, None, "FREE_TOKENS", 0.01)])
+        got = segments.segmented_player_days(ads, snap)
+        assert got.groupBy("segment").count().orderBy("segment").collect() == [(None, 400), ("ADS", 1)]
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 200
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
 def test_every_amount_counts(spark):
     def total(*amounts):
         ads = _ads(spark, [Row(D1, 1, None, "FREE_TOKENS", amount) for amount in amounts])

@@ -63,3 +63,12 @@ def test_per_player_join_reuses_the_aggregate_partitioning(spark, sample):
     # between them is planned on that partitioning and adds no exchange.
     assert "SortMergeJoin FullOuter" in tree
     assert tree.count("Exchange (") == 2
+
+
+def test_watcher_filters_reach_the_scan(spark, sample):
+    plan = plan_of(jobs.segmented_player_days(spark, sample))
+    assert "IsNotNull(va_reward_reason)" in plan and "IsNotNull(revenue_usd)" in plan
+
+
+def test_repeated_days_are_found_with_one_shuffle(spark, sample):
+    assert plan_of(jobs.repeated_player_days(spark, sample)).count(") Exchange") == 1
