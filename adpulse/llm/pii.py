@@ -12,6 +12,7 @@ matches always stay; the classifier decides on the looser ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -69,11 +70,19 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, kind: str, strict: bool, pattern: str) -> Column:
-    """All matches of a pattern as spans in code points: the pieces between the matches give their places."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
-    state = F.struct(F.lit(0).cast("long").alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("spans"))
+    """The matches of a pattern that hold, as spans in code points: the pieces between the matches give their places.
+
+    Matches that fail their checks are passed over at once, so that a text full
+    of short numbers does not build up a long list of them.
+    """
+    none = F.expr(f"cast(array() as array<{_SPAN}>)")
+    state = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.char_length(pair["gap"])
@@ -86,12 +95,15 @@ def _matches(text: Column, kind: str, strict: bool, pattern: str) -> Column:
             pair["match"].alias("value"),
             F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
         )
-        spans = F.when(pair["match"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span))
+        holds = pair["match"].isNotNull() & (_holds(kind, pair["match"]) if strict else F.lit(True))
+        spans = F.when(holds, F.array_append(done["spans"], span)).otherwise(done["spans"])
         return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
 
-    spans = F.aggregate(pairs, state, step, lambda done: done["spans"])
-    spans = F.filter(spans, lambda span: _holds(kind, span["value"])) if strict else spans
-    return F.when(F.size(found) > 0, spans).otherwise(F.expr(f"cast(array() as array<{_SPAN}>)"))
+    def placed(found: Column) -> Column:
+        pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
+        return F.when(F.size(found) > 0, F.aggregate(pairs, state, step, lambda done: done["spans"])).otherwise(none)
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def candidate_spans(text: Column) -> Column:
@@ -100,8 +112,12 @@ def candidate_spans(text: Column) -> Column:
         F.concat(*[_matches(text, kind, own, pattern) for kind, own, pattern in PATTERNS if own == is_strict])
         for is_strict in (True, False)
     )
-    apart = lambda x: ~F.exists(strict, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
-    return F.concat(strict, F.filter(loose, apart))
+
+    def with_loose(found: Column) -> Column:
+        apart = lambda x: ~F.exists(found, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
+        return F.concat(found, F.filter(loose, apart))
+
+    return _once(strict, with_loose)
 
 
 def _votes(span: Column) -> dict[str, Column]:

@@ -113,10 +113,14 @@ def test_strict_personal_data_is_found_in_place(spark):
     parts = ["a.b@mail.example.com", "x@y", "@", "é", " ", ".", "_c@d.org", "10.0.0.255", "1.2.3.4.5.6.7.8", "256.1.1.1", "007.0.0.1"]
     parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (229) 555-4838", "+1 2", "+12345678901234567", "12", "-", "\n", "😀"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(400)]
-    texts += [None, "", "a" * 200000, "1" * 100000, "a.b@c" + ".d" * 50000, "1 " * 50000, "+1" + " 2" * 30000]
+    texts += [None, ""]
+    want = [direct_spans(t) for t in texts]
+    # Long texts, on which the plain expressions take minutes: one address, and otherwise nothing that holds.
+    texts += ["a" * 200000, "1" * 100000, "a.b@c" + ".d" * 50000, "1 " * 50000, "+1" + " 2" * 30000, "12, " * 20000]
+    want += [[], [], [(0, 0, 100005)], [], [], []]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(s.start, s.kind, s.end) for s in r.spans if s.strict] for r in pii.find_personal_data(docs).collect()}
-    assert found == {i: direct_spans(t) for i, t in enumerate(texts)}
+    assert found == dict(enumerate(want))
     assert pii.find_personal_data(docs.limit(0)).count() == 0
 
 
