@@ -41,6 +41,8 @@ CUES = {
     "phone": "phone|tel|telephone|call|mobile|fax|contact",
 }
 CONTEXT_CHARS = 30
+# Appending to a list copies it, so the spans of a text gather in short lists first.
+SPANS_AT_ONCE = 128
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])|0++"
 _SPAN = "struct<kind: int, start: long, end: long, strict: boolean, value: string, before: string>"
 
@@ -82,7 +84,8 @@ def _matches(text: Column, kind: str, strict: bool, pattern: str) -> Column:
     of short numbers does not build up a long list of them.
     """
     none = F.expr(f"cast(array() as array<{_SPAN}>)")
-    state = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
+    lists = F.expr(f"cast(array() as array<array<{_SPAN}>>)")
+    start_of_text = F.struct(F.lit(0).cast("long").alias("at"), lists.alias("lists"))
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.char_length(pair["gap"])
@@ -99,9 +102,21 @@ def _matches(text: Column, kind: str, strict: bool, pattern: str) -> Column:
         spans = F.when(holds, F.array_append(done["spans"], span)).otherwise(done["spans"])
         return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
 
+    def all_spans(pairs: Column) -> Column:
+        def add_list(done: Column, first: Column) -> Column:
+            some = F.aggregate(
+                F.slice(pairs, first, SPANS_AT_ONCE), F.struct(done["at"].alias("at"), none.alias("spans")), step
+            )
+            return _once(
+                some, lambda x: F.struct(x["at"].alias("at"), F.array_append(done["lists"], x["spans"]).alias("lists"))
+            )
+
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(SPANS_AT_ONCE))
+        return F.aggregate(firsts, start_of_text, add_list, lambda done: F.flatten(done["lists"]))
+
     def placed(found: Column) -> Column:
         pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, state, step, lambda done: done["spans"])).otherwise(none)
+        return F.when(F.size(found) > 0, _once(pairs, all_spans)).otherwise(none)
 
     return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
@@ -113,9 +128,23 @@ def candidate_spans(text: Column) -> Column:
         for is_strict in (True, False)
     )
 
+    overlap = lambda x, y: (x["start"] < y["end"]) & (y["start"] < x["end"])
+
+    def block(found: Column, first: Column) -> Column:
+        return _once(
+            F.slice(found, first, SPANS_AT_ONCE),
+            lambda part: F.struct(
+                F.array_min(part["start"]).alias("start"), F.array_max(part["end"]).alias("end"), part.alias("spans")
+            ),
+        )
+
     def with_loose(found: Column) -> Column:
-        apart = lambda x: ~F.exists(found, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
-        return F.concat(found, F.filter(loose, apart))
+        # A looser span is compared with the reach of each block first, and only then with its spans.
+        blocks = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(SPANS_AT_ONCE)), lambda i: block(found, i))
+        meets = lambda x, b: overlap(x, b) & F.exists(b["spans"], lambda y: overlap(x, y))
+        apart = lambda some: _once(blocks, lambda all_: F.filter(some, lambda x: ~F.exists(all_, lambda b: meets(x, b))))
+        rest = lambda some: F.when((F.size(found) > 0) & (F.size(some) > 0), apart(some)).otherwise(some)
+        return F.concat(found, _once(loose, rest))
 
     return _once(strict, with_loose)
 

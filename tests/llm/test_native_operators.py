@@ -155,3 +155,13 @@ def test_conversations_come_back_whole(spark):
     assert (found[20].fault, found[21].fault, found[None].fault, found[22].fault) == (0, 0, 1, 1)
     assert chat.formatting_digests(table).count() == 12
     assert chat.formatting_digests(table.limit(0)).count() == 0
+
+
+def test_hundreds_of_personal_data_spans_in_one_text_keep_their_places(spark):
+    # Invented addresses and numbers.
+    parts = [(f"user{i}@mail{i}.com", f"415-555-{i:04d}", f"+1 415 555 {i:04d}") for i in range(300)]
+    text = " é ".join(" / ".join(part) for part in parts)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = docs.select(pii.candidate_spans(F.col("text")).alias("spans")).first().spans
+    assert all(text[s.start : s.end] == s.value for s in spans)
+    assert sorted(s.value for s in spans) == sorted(value for part in parts for value in part)
