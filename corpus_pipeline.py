@@ -22,10 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group, and documents without an id."""
-    groups = simhash.near_duplicate_groups(docs.where("doc_id is not null"))
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group: that with the least id, or one such row if ids repeat or are null."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn("__place", place), "numbered-documents")
+    groups = simhash.near_duplicate_groups(rows, key="__place")
+    others = groups.where("__place.row <> component_id.row").select(F.col("__place.row").alias("__other"))
+    return rows.join(others, F.col("__place.row") == F.col("__other"), "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
