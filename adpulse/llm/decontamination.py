@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.common import with_arrow_columns
+from adpulse.session import stored
 
 WIDTH = 13
 SHARD_WORDS = 1 << 20
@@ -237,6 +238,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = WIDT
             return compute
 
         if number:
+            # A pass of its own for each block, so that a task holds one block at a time.
+            docs = stored(docs, "benchmark-block")
             docs = docs.withColumnsRenamed({"items": "earlier_items", "spans": "earlier_spans"})
         docs = with_arrow_columns(docs, added, prepare)
         if number:
