@@ -2,19 +2,23 @@
 
 A state of the tree is a context of the last 0, 1 or 2 words.  The empty
 context, the root, knows every word of the corpus.  A longer context becomes a
-candidate when it makes up a given share of the corpus, and stays if the
+candidate when it is followed by some word ``MIN_COUNT`` times, and stays if the
 next-word distribution diverges from that of its parent (the context without
 its oldest word) by more than chance.  A text is scored by the longest state
 that ends its history at each word, smoothed with the shorter ones.
 
-Contexts with a minimum share are few by arithmetic (``1 / MIN_SHARE`` of each
-length at most), so every task holds them.  Rare words of the root, which have
-no such bound, are joined to the texts instead.
+The least count is the same for every corpus, so the tree grows with it and is
+kept as a table.  Each word, pair and triple of words adds a term of its own to
+a text's log probability; scoring therefore is a join of the texts' n-grams with
+that table.  The most frequent n-grams, which most texts share, are held by
+every task, so that none of them is a hot key of the join.
+
+N-grams are known by 64-bit hashes; two different ones share a hash with a
+chance of 5e-20 a pair.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,15 +29,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from adpulse.llm.common import with_arrow_columns
 from adpulse.session import stored
 
-MIN_SHARE = 1e-6
 MIN_COUNT = 8
 PRIOR = 4.0
 # Log-likelihood gain that a context must bring for each next word it stores.
 GAIN_PER_WORD = 6.0
-_END_WORD = b"\n"
-_RARE, _END, _BEGIN, _FIRST = 0, 1, 2, 3
+# N-grams that every task holds; the others are joined.
+HELD_GRAMS = 1 << 20
+_CACHED_WORDS = 1 << 18
+# Bytes of text worked on at once, which bounds a task's memory.
+_PIECE_BYTES = 1 << 23
+_FILTER_BITS = 30
+_SEGMENT_BITS = 8
+# The context of a single word.
+_ROOT = 0
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -41,174 +52,218 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def _key(word: bytes) -> int:
-    """The word's XXH64, as Spark's ``xxhash64`` gives it."""
+    """The word's XXH64 as a signed number."""
     value = xxhash.xxh64_intdigest(word, 42)
     return value - (1 << 64) if value >> 63 else value
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``key``, ``word`` and count ``n`` of every word in ``text``, with one end (a line feed) per text."""
+# No word holds white space.
+_BEGIN, _END = _key(b" "), _key(b"\n")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = Counter({_END_WORD: batch.num_rows})
-            for text in batch.column("text"):
-                seen.update(_words(text.as_py()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"]
-            )
 
-    counted = texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stored(counted.select(F.xxhash64("word").alias("key"), "word", "n"), "word-counts")
+class _Keys(dict):
+    """Keys of words, remembered."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = _key(word)
+        return key
 
-@dataclass
-class Level:
-    """The states of one context length, and the next words that they store.
 
-    Codes are sorted.  A stored word's value is its full log probability; for
-    other words a state adds its ``rest`` to the value of the next shorter one.
-    """
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about ``_PIECE_BYTES`` of ``text``."""
+    for batch in batches:
+        if batch.num_rows:
+            rows = max(1, batch.num_rows * _PIECE_BYTES // max(batch.column("text").nbytes, _PIECE_BYTES))
+            for start in range(0, batch.num_rows, rows):
+                yield batch.slice(start, rows)
+
+
+def _encode(texts: pa.Array, keys: _Keys) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, with a begin and an end around each text, and the number of keys per text."""
+    parts = [np.zeros(0, np.int64)]
+    for text in texts:
+        words = _words(text.as_py())
+        part = np.empty(len(words) + 2, np.int64)
+        part[0], part[-1] = _BEGIN, _END
+        part[1:-1] = np.fromiter(map(keys.__getitem__, words), np.int64, len(words))
+        parts.append(part)
+    if len(keys) > _CACHED_WORDS:
+        keys.clear()
+    return np.concatenate(parts), np.array([len(part) for part in parts[1:]], np.int64)
+
+
+def _gram(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Keys of n-grams, from those of all their words but the last and of all but the first."""
+    x = context.view(np.uint64) * np.uint64(0x9E3779B185EBCA87) + shorter.view(np.uint64)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
+
+
+class GramFilter:
+    """A bit per hash value: tells of most keys outside a set that they are not in it, and errs on no member."""
+
+    def __init__(self, keys: DataFrame):
+        """From the column ``code``; about eight bits a key, until the filter has its full size."""
+        bits = min(_FILTER_BITS, max(16, (8 * keys.count()).bit_length()))
+        self.shift = np.uint64(64 - bits)
+        inner = bits - _SEGMENT_BITS
+
+        def fill(rows: pa.Table) -> pa.Table:
+            place = rows["code"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+            flags = np.zeros(1 << inner, bool)
+            flags[place & np.uint64((1 << inner) - 1)] = True
+            return pa.table({"segment": [int(place[0]) >> inner], "flags": pa.array([np.packbits(flags).tobytes()], pa.binary())})
+
+        segment = F.shiftrightunsigned("code", 64 - _SEGMENT_BITS).alias("segment")
+        filled = keys.select("code", segment).groupBy("segment").applyInArrow(fill, "segment long, flags binary")
+        self.flags = np.zeros((1 << _SEGMENT_BITS, (1 << inner) // 8), np.uint8)
+        for row in filled.toLocalIterator():
+            self.flags[row.segment] = np.frombuffer(row.flags, np.uint8)
+        self.flags = self.flags.ravel()
+
+    def may_hold(self, codes: np.ndarray) -> np.ndarray:
+        place = codes.view(np.uint64) >> self.shift
+        return (self.flags[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
-    states: np.ndarray
-    rest: np.ndarray
-    words: np.ndarray
-    values: np.ndarray
+
+def _count(texts: DataFrame, pairs: GramFilter | None = None) -> DataFrame:
+    """``context``, ``shorter`` and count ``n`` of every word and word pair; given the frequent pairs, of triples of them."""
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, pairs = _Keys(), shared.value
+        for batch in _pieces(batches):
+            codes, _ = _encode(batch.column("text"), keys)
+            inside = codes[1:] != _BEGIN
+            context, shorter = codes[:-1][inside], codes[1:][inside]
+            if pairs is None:
+                words, n = np.unique(shorter, return_counts=True)
+                yield _counted(np.full(len(words), _ROOT), words, n)
+            else:
+                pair = _gram(context, shorter)
+                frequent = pairs.may_hold(pair)
+                # Two pairs in a row are a triple, unless a text ends between them.
+                inside = frequent[:-1] & frequent[1:] & (context[1:] != _BEGIN)
+                context, shorter = pair[:-1][inside], pair[1:][inside]
+            _, first, n = np.unique(_gram(context, shorter), return_index=True, return_counts=True)
+            yield _counted(context[first], shorter[first], n)
+
+    counted = texts.select("text").mapInArrow(run, "context long, shorter long, n long")
+    return counted.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
+
+
+def _counted(context: np.ndarray, shorter: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (context, shorter, n)], names=["context", "shorter", "n"])
+
+
+def _with_codes(grams: DataFrame) -> DataFrame:
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        context, shorter = (batch.column(name).to_numpy() for name in ("context", "shorter"))
+        return [pa.array(np.where(context == _ROOT, shorter, _gram(context, shorter)))]
+
+    return with_arrow_columns(grams, "code long", lambda: compute)
+
+
+def _level(grams: DataFrame, contexts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Test the contexts of ``grams`` against their parents and keep those that diverge.
+
+    ``contexts``: ``code`` and count ``n`` of each context.  ``lower``: log
+    probability ``value`` of the last word of each shorter gram (``code``).
+    Gives ``grams`` with the ``value`` of their last word and what it ``adds`` to
+    that of the shorter gram and the context's rest; and the states kept, by
+    ``code``, with their ``rest``: what they add for any next word.
+    """
+    known = stored(grams.join(lower.select(F.col("code").alias("shorter"), F.col("value").alias("parent")), "shorter"), "followers")
+    held = known.groupBy("context").agg(F.sum("n").alias("held"))
+    held = held.join(contexts.select(F.col("code").alias("context"), F.col("n").alias("total")), "context")
+    # What is not stored, and a small prior, are spread as in the parent.
+    spread = F.col("total") - F.col("held") + F.lit(PRIOR)
+    rest = F.log(spread / (F.col("total") + F.lit(PRIOR)))
+    held = held.select("context", "total", spread.alias("spread"), rest.alias("rest"))
+    value = F.log((F.col("n") + F.exp("parent") * F.col("spread")) / (F.col("total") + F.lit(PRIOR)))
+    valued = stored(known.join(held, "context").withColumn("own", value), "tested-followers")
+    gained = valued.groupBy("context").agg(
+        F.sum(F.col("n") * (F.col("own") - F.col("parent")) - F.lit(GAIN_PER_WORD)).alias("gain"),
+        F.max("rest").alias("rest"),
+        F.max((F.col("spread") - F.lit(PRIOR)) * F.col("rest")).alias("lost"),
+    )
+    states = stored(gained.where(F.col("gain") + F.col("lost") > 0).select("context", "rest"), "states")
+    joined = valued.drop("rest").join(states, "context", "left")
+    is_state = F.col("rest").isNotNull()
+    values = joined.select(
+        "code",
+        "n",
+        F.when(is_state, F.col("own")).otherwise(F.col("parent")).alias("value"),
+        F.when(is_state, F.col("own") - F.col("parent") - F.col("rest")).otherwise(0.0).alias("adds"),
+    )
+    return stored(values, "values"), states.withColumnRenamed("context", "code")
 
 
 @dataclass
 class SuffixTree:
-    """The tree without its rare words, which are in the table ``counts`` (see :func:`count_words`)."""
+    """The tree as a table of n-grams.
+
+    ``grams`` has per n-gram its ``code``, count ``n``, the ``base`` of a single
+    word (log of its count plus one; null for pairs and triples), what the n-gram
+    ``adds`` at its last word, and the ``rest`` it adds at the next one.
+    """
 
-    counts: DataFrame | None
+    grams: DataFrame
     n_tokens: int
     n_words: int
-    numbers: dict[bytes, int]
-    frequencies: np.ndarray
-    levels: list[Level]
 
     @property
     def log_total(self) -> float:
         return float(np.log(self.n_tokens + self.n_words + 1))
 
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of a text's words, between two begins and an end; rare words are 0."""
-        inner = np.fromiter((self.numbers.get(w, _RARE) for w in words), dtype=np.int64, count=len(words))
-        return np.concatenate([[_BEGIN, _BEGIN], inner, [_END]])
-
-    def context(self, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each word after the begins: the code of its last ``length`` words, and whether it is usable."""
-        size = len(self.frequencies)
-        last = codes[1:-1]
-        if length == 1:
-            return last, last != _RARE
-        # A longer context is numbered by its pair among the known pairs.
-        pairs = self.levels[0].words
-        code, found = _find(pairs, codes[:-2] * size + last)
-        return code, found & (last != _RARE) & (codes[:-2] != _RARE)
-
-    def root(self, numbers: np.ndarray) -> np.ndarray:
-        """Log probabilities of frequent words at the root; 0 for rare ones, whose counts are joined."""
-        return np.where(numbers == _RARE, 0.0, np.log(self.frequencies[numbers] + 1) - self.log_total)
-
-    def score(self, codes: np.ndarray) -> float:
-        """Log probability of an encoded text, without the root probabilities of its rare words."""
-        following = codes[2:]
-        value = self.root(following)
-        for length, level in enumerate(self.levels, 1):
-            context, usable = self.context(codes, length)
-            state, found = _find(level.states, context)
-            found &= usable
-            if not found.any():
-                continue
-            at, stored_word = _find(level.words, context * len(self.frequencies) + following)
-            longer = np.where(stored_word & (following != _RARE), level.values[at], value + level.rest[state])
-            value = np.where(found, longer, value)
-        return float(value.sum())
-
-
-def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``wanted`` in the sorted, non-empty ``known``, and whether they are there."""
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return at, known[at] == wanted
-
-
-def _count_followers(texts: DataFrame, tree: SuffixTree, length: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes (context, next word) of length ``length`` seen at least ``least`` times, sorted, with counts."""
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        for batch in batches:
-            parts = [np.zeros(0, np.int64)]
-            for text in batch.column("text"):
-                codes = tree.encode(_words(text.as_py()))
-                context, usable = tree.context(codes, length)
-                usable = usable & (codes[2:] != _RARE)
-                parts.append(context[usable] * len(tree.frequencies) + codes[2:][usable])
-            found, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["code", "n"])
-
-    counted = texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    table = counted.where(F.col("n") >= least).toArrow()
-    codes, n = table["code"].to_numpy(), table["n"].to_numpy()
-    order = np.argsort(codes)
-    return codes[order], n[order]
-
-
-def _level(tree: SuffixTree, codes: np.ndarray, n: np.ndarray, parent_values: np.ndarray, totals: np.ndarray) -> Level:
-    """Test the contexts of ``codes`` against their parents and keep those that diverge.
-
-    ``parent_values``: log probability of each code's word in the parent
-    context; ``totals``: how often each code's context occurs.
-    """
-    states, first, of = np.unique(codes // len(tree.frequencies), return_index=True, return_inverse=True)
-    total = totals[first].astype(float)
-    held = np.bincount(of, weights=n, minlength=len(states))
-    # What is not stored, and a small prior, are spread as in the parent.
-    rest = np.log((total - held + PRIOR) / (total + PRIOR))
-    values = np.log((n + np.exp(parent_values + np.log(total - held + PRIOR)[of])) / (total + PRIOR)[of])
-    gain = np.bincount(of, weights=n * (values - parent_values), minlength=len(states)) + (total - held) * rest
-    kept = gain > GAIN_PER_WORD * np.bincount(of, minlength=len(states))
-    if not kept.any():
-        return Level(np.array([-1]), np.zeros(1), codes if len(codes) else np.array([-1]), np.zeros(max(1, len(codes))))
-    return Level(states[kept], rest[kept], codes, values)
-
 
-def fit_suffix_tree(texts: DataFrame, min_share: float = MIN_SHARE) -> SuffixTree:
+def fit_suffix_tree(texts: DataFrame) -> SuffixTree:
     """Fit on every row of ``texts`` (column ``text``; null and empty texts are a mere end).
 
-    Contexts, and their next words, are stored if they make up ``min_share`` of
-    the tokens and occur ``MIN_COUNT`` times.  An empty table gives a tree for
-    which every word is new.
+    All words are stored, and the pairs and triples that occur ``MIN_COUNT``
+    times.  An empty table gives a tree for which every word is new.
     """
-    counts = count_words(texts)
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(MIN_COUNT, int(np.ceil(min_share * n_tokens)))
-    frequent = counts.where((F.col("n") >= least) & (F.col("word") != F.lit(_END_WORD))).select("word", "n").toArrow()
-    ends = counts.where(F.col("word") == F.lit(_END_WORD)).first()
-    n_texts = ends.n if ends else 0
-    numbers = {word: i for i, word in enumerate(frequent["word"].to_pylist(), _FIRST)}
-    frequencies = np.concatenate([[0, n_texts, n_texts], frequent["n"].to_numpy()])
-    tree = SuffixTree(None, n_tokens, n_words, numbers, frequencies, [])
-
-    size = len(frequencies)
-    pairs, n = _count_followers(texts, tree, 1, least)
-    tree.levels.append(_level(tree, pairs, n, tree.root(pairs % size), frequencies[pairs // size]))
-    if len(pairs):
-        triples, m = _count_followers(texts, tree, 2, least)
-        # The parent of (a, b) is (b): its value for the next word is stored, or the root's plus the rest.
-        last, word = pairs[triples // size] % size, triples % size
-        level = tree.levels[0]
-        state, is_state = _find(level.states, last)
-        at, is_stored = _find(level.words, last * size + word)
-        root = tree.root(word)
-        parent = np.where(is_state, np.where(is_stored, level.values[at], root + level.rest[state]), root)
-        tree.levels.append(_level(tree, triples, m, parent, n[triples // size]))
-    tree.counts = counts
+    frequent = (F.col("context") == _ROOT) | (F.col("n") >= MIN_COUNT)
+    counts = stored(_with_codes(_count(texts).where(frequent)), "word-counts")
+    words = counts.where(F.col("context") == _ROOT).select("code", "n")
+    pairs = counts.where(F.col("context") != _ROOT)
+    n_tokens, n_words, n_texts = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("code") == _END, F.col("n"))), F.lit(0))
+    ).first()
+    triples = stored(_with_codes(_count(texts, GramFilter(pairs)).where(F.col("n") >= MIN_COUNT)), "triple-counts")
+
+    tree = SuffixTree(words, n_tokens, n_words)
+    begin = texts.sparkSession.range(1).select(F.lit(_BEGIN).alias("code"), F.lit(n_texts).cast("long").alias("n"))
+    root = words.withColumn("value", F.log(F.col("n") + F.lit(1.0)) - F.lit(tree.log_total))
+    pair_values, word_states = _level(pairs, words.unionByName(begin), root)
+    triple_values, pair_states = _level(triples, pairs, pair_values)
+
+    no_base, nothing = F.lit(None).cast("double").alias("base"), F.lit(0.0)
+    rest = F.coalesce("rest", nothing).alias("rest")
+    parts = [
+        words.join(word_states, "code", "left").select("code", "n", F.log(F.col("n") + F.lit(1.0)).alias("base"), nothing.alias("adds"), rest),
+        begin.join(word_states, "code").select("code", "n", no_base, nothing.alias("adds"), rest),
+        pair_values.join(pair_states, "code", "left").select("code", "n", no_base, "adds", rest),
+        triple_values.select("code", "n", no_base, "adds", nothing.alias("rest")),
+    ]
+    grams = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    tree.grams = stored(grams.where("base is not null or adds <> 0 or rest <> 0"), "suffix-tree")
     return tree
 
 
+def _least_held(grams: DataFrame) -> int:
+    """The least count from which on at most ``HELD_GRAMS`` n-grams are left."""
+    # Counts in steps of a quarter of an octave, so that there are few of them.
+    steps = grams.groupBy(F.floor(F.log2(F.col("n")) * 4).alias("step")).count().collect()
+    left, least = HELD_GRAMS, 2**63 - 1
+    for row in sorted(steps, key=lambda row: -row.step):
+        left -= row["count"]
+        if left < 0:
+            break
+        least = int(np.ceil(2 ** (row.step / 4) - 1e-6))
+    return least
+
+
 def score_texts(docs: DataFrame, tree: SuffixTree, key: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: ``key``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -216,62 +271,72 @@ def score_texts(docs: DataFrame, tree: SuffixTree, key: str = "doc_id") -> DataF
     tree, ``base_score`` that of its words taken alone; ``n_known`` counts the
     tokens seen in training.  A null text is empty.  Repeated rows stay.
     """
-    counts = tree.counts
-    shared = docs.sparkSession.sparkContext.broadcast(
-        SuffixTree(None, tree.n_tokens, tree.n_words, tree.numbers, tree.frequencies, tree.levels)
+    weights = tree.grams.select(
+        "code", "n", F.col("base").isNotNull().cast("long").alias("known"), F.coalesce("base", F.lit(0.0)).alias("base"), (F.col("adds") + F.col("rest")).alias("more")
     )
-    totals = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+    least = _least_held(weights)
+    held = weights.where(F.col("n") >= least).toArrow().sort_by("code")
+    joined = weights.where(F.col("n") < least)
+    # A last entry without weight stands for every n-gram that is not held.
+    columns = [np.append(held[name].to_numpy(), 0) for name in ("known", "base", "more")]
+    shared = docs.sparkSession.sparkContext.broadcast((held["code"].to_numpy(), columns, GramFilter(joined)))
+    totals = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("more", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        for batch in batches:
-            owner, source, keys, times, sums = [], [], [], [], []
-            for at, (row, text) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text"))):
-                words = _words(text.as_py())
-                codes = tree.encode(words)
-                following = codes[2:]
-                known = int(((following != _RARE) & (tree.frequencies[following] > 0)).sum())
-                # One row for the text, under a key of its own that spreads evenly and is no word's ...
-                owner.append(row)
-                source.append(at)
-                keys.append(_key(b" %d" % row))
-                times.append(0)
-                sums.append((len(following), known, float(tree.root(following).sum()), tree.score(codes)))
-                # ... and one for each of its rare words.
-                rare = Counter(word for word, code in zip(words, following.tolist()) if code == _RARE)
-                owner += [row] * len(rare)
-                source += [None] * len(rare)
-                keys += map(_key, rare)
-                times += rare.values()
-                sums += [None] * len(rare)
+        keys = _Keys()
+        codes, columns, others = shared.value
+        for batch in _pieces(batches):
+            tokens, sizes = _encode(batch.column("text"), keys)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            sums = [np.zeros(len(sizes)) for _ in columns]
+            owners, left = [], []
+            grams = tokens
+            for length in range(3):
+                if length:
+                    same = text[length:] == text[:-length]
+                    # Each n-gram stands at its first word; those that run over a text's end are never looked up.
+                    grams = _gram(grams[:-1], grams[1:])
+                    wanted, owner = grams[same], text[length:][same]
+                else:
+                    wanted, owner = grams, text
+                distinct, of = np.unique(wanted, return_inverse=True)
+                at = np.searchsorted(codes, distinct)
+                found = np.zeros(len(distinct), bool)
+                found[at < len(codes)] = codes[at[at < len(codes)]] == distinct[at < len(codes)]
+                at[~found] = len(codes)
+                for total, column in zip(sums, columns):
+                    total += np.bincount(owner, weights=column[at][of], minlength=len(sizes))
+                asked = (~found & others.may_hold(distinct))[of]
+                owners.append(owner[asked])
+                left.append(wanted[asked])
+            rows = batch.column("row").to_numpy()
+            # One row for each text, under a key of its own that spreads evenly and is no n-gram's ...
+            own = np.fromiter((_key(b" %d" % row) for row in rows), np.int64, len(rows))
+            figures = [pa.array(sizes - 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
+            names = ["row", "of", "code", "totals"]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(owner, pa.int64()),
-                    batch.column(key).take(pa.array(source, pa.int32())),
-                    pa.array(keys, pa.int64()),
-                    pa.array(times, pa.int64()),
-                    pa.array([s and dict(zip(("n_tokens", "n_known", "base", "score"), s)) for s in sums], totals),
-                ],
-                names=["row", "of", "key", "times", "totals"],
+                [pa.array(rows), batch.column(key), pa.array(own), pa.StructArray.from_arrays(figures, fields=list(totals))], names=names
             )
+            # ... and one for each of its n-grams that the tree may know and the task does not hold.
+            owner, code = np.concatenate(owners), np.concatenate(left)
+            empty = [pa.nulls(len(code), batch.column(key).type), pa.array(code), pa.nulls(len(code), totals)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), *empty], names=names)
 
     rows = docs.select(key, "text").withColumn("row", F.monotonically_increasing_id())
-    kinds = StructType.fromDDL("key long, times long, totals struct<n_tokens: long, n_known: long, base: double, score: double>")
+    kinds = StructType.fromDDL("code long, totals struct<n_tokens: long, n_known: long, base: double, more: double>")
     of = StructField("of", docs.schema[key].dataType)
     parts = rows.mapInArrow(run, StructType([StructField("row", LongType()), of, *kinds.fields]))
-    joined = parts.join(counts.select("key", "n"), "key", "left")
-    rare = F.col("times") * (F.log(F.coalesce("n", F.lit(0)) + F.lit(1.0)) - F.lit(tree.log_total))
-    summed = joined.groupBy("row").agg(
+    summed = parts.join(joined, "code", "left").groupBy("row").agg(
         F.max("of").alias(key),
         F.max("totals").alias("totals"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-        F.sum(rare).alias("rare"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("known", "base", "more")),
     )
     ten = F.lit(float(np.log(10)))
+    base = F.col("totals.base") + F.col("base") - F.col("totals.n_tokens") * F.lit(tree.log_total)
     return summed.select(
         key,
         F.col("totals.n_tokens").alias("n_tokens"),
         (F.col("totals.n_known") + F.col("known")).alias("n_known"),
-        ((F.col("totals.base") + F.col("rare")) / ten).alias("base_score"),
-        ((F.col("totals.score") + F.col("rare")) / ten).alias("score"),
+        (base / ten).alias("base_score"),
+        ((base + F.col("totals.more") + F.col("more")) / ten).alias("score"),
     )

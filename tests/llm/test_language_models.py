@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from adpulse.llm import hamming_search, suffix_tree, toxicity
@@ -45,21 +46,45 @@ def test_base_score_counts_and_gain(spark):
     assert sum(r.score for r in later) > sum(r.base_score for r in later) * 0.8
 
 
-def test_next_word_probabilities_add_up(spark):
-    tree = suffix_tree.fit_suffix_tree(spark.createDataFrame([(t,) for t in corpus(300)], "text string"))
-    assert len(tree.levels) == 2 and (tree.levels[0].states >= 0).any()
+@pytest.mark.parametrize("texts, longest", [(corpus(300), 1), (["a b c", "d b a", "c c d"] * 50, 2)])
+def test_next_word_probabilities_add_up(spark, texts, longest):
+    tree = suffix_tree.fit_suffix_tree(spark.createDataFrame([(t,) for t in texts], "text string"))
+    grams = {row.code: row for row in tree.grams.collect()}
+    words = [code for code, row in grams.items() if row.base is not None]
+    gram = lambda a, b: int(suffix_tree._gram(np.array([a]), np.array([b]))[0])
+    part = lambda code, name: getattr(grams[code], name) if code in grams else 0.0
+    assert any(grams[word].rest for word in words)
+    assert longest == 1 or grams[gram(suffix_tree._key(b"a"), suffix_tree._key(b"b"))].rest
     for history in (["a"], ["a", "b"], ["d"], ["c", "c"]):
-        # What a longer text adds is the probability of its last word; the end is left off.
-        codes = tree.encode(history)
-        before = tree.score(codes[:-1])
+        before, last = [suffix_tree._BEGIN, *(suffix_tree._key(word.encode()) for word in history)][-2:]
+        context = gram(before, last)
         total = 0.0
-        for number in range(1, len(tree.frequencies)):
-            if number != suffix_tree._BEGIN:
-                codes[-1] = number
-                total += math.exp(tree.score(codes) - before)
+        for word in words:
+            pair = gram(last, word)
+            added = part(last, "rest") + part(pair, "adds") + part(context, "rest") + part(gram(context, pair), "adds")
+            total += math.exp(grams[word].base - tree.log_total + added)
         assert 0.98 < total <= 1.001
 
 
+def test_contexts_do_not_depend_on_the_size_of_the_corpus(spark):
+    # "left" is always followed by "right", eight times in ten million words.
+    filler = spark.range(100).selectExpr("repeat('x ', 100000) as text")
+    rare = spark.createDataFrame([("left right",)] * 8, "text string")
+    asked = spark.createDataFrame([(1, "left right")], "doc_id long, text string")
+    row = suffix_tree.score_texts(asked, suffix_tree.fit_suffix_tree(filler.unionByName(rare))).first()
+    assert row.score > row.base_score + 5
+
+
+def test_joined_and_held_contexts_score_alike(spark, monkeypatch):
+    tree = suffix_tree.fit_suffix_tree(spark.createDataFrame([(t,) for t in corpus(300)], "text string"))
+    asked = spark.createDataFrame(list(enumerate([*corpus(20, seed=2), None, "new a b"])), "doc_id long, text string")
+    scores = lambda: [tuple(r) for r in suffix_tree.score_texts(asked, tree).orderBy("doc_id").collect()]
+    held = scores()
+    for most in (0, 10):
+        monkeypatch.setattr(suffix_tree, "HELD_GRAMS", most)
+        assert [x for row in scores() for x in row] == pytest.approx([x for row in held for x in row])
+
+
 def test_empty_training_table(spark):
     tree = suffix_tree.fit_suffix_tree(spark.createDataFrame([], "text string"))
     row = suffix_tree.score_texts(spark.createDataFrame([(1, "x")], "doc_id long, text string"), tree).first()
