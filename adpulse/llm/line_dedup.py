@@ -1,10 +1,11 @@
 """Removal of lines that many documents share, against levelled sorted runs of line hashes.
 
-Each batch of documents adds one run: its line hashes, sorted, each with the
-number of documents that hold the line.  When a level has ``FAN_IN`` runs they
-are merged into one run of the next level, so a history of n batches is read
-as about log(n) runs.  Documents are then anti-joined with the lines whose
-document counts over all runs reach a threshold.
+Each batch of documents is joined with the runs before it and adds one run: its
+line hashes, sorted, each with the number of documents so far that hold the
+line.  Only lines that no run has start a count of their own.  When a level has
+``FAN_IN`` runs they are merged into one run of the next level, so a history of
+n batches is read as about log(n) runs.  Documents are then anti-joined with the
+lines whose document counts reach a threshold.
 
 A line is compared by its key: the line without ASCII white space at both ends,
 A-Z lower-cased.  Keys are held as 64-bit hashes.
@@ -45,9 +46,17 @@ class LineRuns:
         self.levels: list[list[DataFrame]] = []
 
     def add(self, keys: DataFrame) -> None:
-        """Add a batch (rows of :func:`line_keys`, one per document) as a run, and merge full levels."""
+        """Count a batch (rows of :func:`line_keys`, one per document) on from the runs, add it as a run, and merge full levels."""
         lines = keys.select(F.explode(F.array_distinct("keys")).alias("key")).where("key is not null")
-        self._put(lines.groupBy("key").agg(F.count("*").alias("n_docs")), 0)
+        batch = lines.groupBy("key").agg(F.count("*").alias("n_docs"))
+        if runs := self._runs():
+            before = self._merged(runs).withColumnRenamed("n_docs", "n_before")
+            total = F.col("n_docs") + F.coalesce("n_before", F.lit(0))
+            batch = batch.join(before, "key", "left").select("key", total.alias("n_docs"))
+        self._put(batch, 0)
+
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
     def _put(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -60,13 +69,12 @@ class LineRuns:
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
+        # Counts only grow, so the latest is the largest.
+        return runs[0] if len(runs) == 1 else reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.max("n_docs").alias("n_docs"))
 
     def common(self, min_docs: int) -> DataFrame:
         """The ``key`` of every line found in at least ``min_docs`` documents."""
-        runs = [run for level in self.levels for run in level]
-        merged = runs[0] if len(runs) == 1 else self._merged(runs)
-        return merged.where(F.col("n_docs") >= min_docs).select("key")
+        return self._merged(self._runs()).where(F.col("n_docs") >= min_docs).select("key")
 
 
 def drop_lines(docs: DataFrame, keys: DataFrame, common: DataFrame) -> DataFrame:

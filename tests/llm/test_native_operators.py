@@ -165,3 +165,12 @@ def test_hundreds_of_personal_data_spans_in_one_text_keep_their_places(spark):
     spans = docs.select(pii.candidate_spans(F.col("text")).alias("spans")).first().spans
     assert all(text[s.start : s.end] == s.value for s in spans)
     assert sorted(s.value for s in spans) == sorted(value for part in parts for value in part)
+
+
+def test_each_batch_of_lines_counts_on_from_the_runs(spark):
+    runs = line_dedup.LineRuns()
+    for texts in (["a\nb", "a"], ["a\nc"], ["b", "c", "d"]):
+        runs.add(line_dedup.line_keys(spark.createDataFrame([(t,) for t in texts], "text string")))
+    counts = [sorted(r.n_docs for r in run.collect()) for run in runs.levels[0]]
+    assert counts == [[1, 2], [1, 3], [1, 2, 2]]
+    assert runs.common(2).count() == 3
