@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.common import with_arrow_columns
@@ -153,9 +153,11 @@ def fit_toxicity(
         return ToxicityModel(ClassRatio([]), -math.inf, 0.0)
     rows = min(sample_rows, *sizes.values())
     chosen = [usable.where(F.col("toxic") == t).orderBy("place", "id").limit(n) for t, n in ((0, 3 * rows), (1, rows))]
-    chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
-    # Equally much of both classes trains the models; the rest calibrates.
-    trains = F.when(F.col("toxic") == 1, F.pmod("place", F.lit(15)) < 12).otherwise(F.pmod("place", F.lit(15)) < 4)
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy("place", "id"))
+    chosen = F.broadcast(chosen[0].unionByName(chosen[1]).withColumn("rank", rank))
+    # Equally much of both classes trains the models; the rest calibrates.  Going by
+    # rank, two labels of a class are enough for it to be in both parts.
+    trains = F.when(F.col("toxic") == 1, F.col("rank") % 5 != 2).otherwise((F.col("rank") % 15).isin(1, 5, 9, 13))
     found = docs.join(chosen, F.col("doc_id") == F.col("id"))
     sample = stored(found.select("text", "toxic", trains.alias("trains")), "toxicity-sample")
 
@@ -189,7 +191,8 @@ def fit_toxicity(
     held = with_arrow_columns(sample.where("not trains"), "ratio double", lambda: compute).select("ratio", "toxic").toArrow()
     x, y = held["ratio"].to_numpy(), held["toxic"].to_numpy().astype(float)
     if len(set(y.tolist())) < 2:
-        return ToxicityModel(ratio, 0.0, 1.0)
+        # Without evidence, a text is as likely toxic as a labelled one.
+        return ToxicityModel(ratio, math.log(sizes[1] / sizes[0]), 1.0)
     # Each class counts as often as it is among all labels, however evenly it was sampled.
     weight = np.where(y == 1, sizes[1] / (y == 1).sum(), sizes[0] / (y == 0).sum())
     return ToxicityModel(ratio, *_calibrated(x, y, weight * len(y) / weight.sum()))

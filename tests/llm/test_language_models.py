@@ -111,6 +111,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(table, none).where("toxicity > 0").count() == 0
 
 
+def test_few_toxic_labels_leave_empty_texts_ordinary(spark):
+    # Made-up texts. The ids are such that their hashes alone would put all toxic texts into one part.
+    ids = [r.id for r in spark.range(100).where("pmod(xxhash64(id), 15) < 12").limit(3).collect()]
+    rows = [(i, "grubta lomi grubne" if i in ids else f"tami lo{'ne' * (i % 5)} milo", int(i in ids)) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for labels in (table, table.where(f"toxic = 0 or doc_id = {ids[0]}")):
+        model = toxicity.fit_toxicity(table.select("doc_id", "text"), labels.select("doc_id", "toxic"))
+        assert model.score("") < toxicity.THRESHOLD and model.score(None) < toxicity.THRESHOLD
+
+
 def test_nearest_codes_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(hamming_search, "CODE_BLOCK", 150)
     monkeypatch.setattr(hamming_search, "QUERY_BLOCK", 20)
