@@ -140,4 +140,17 @@ def test_nearest_codes_against_all_pairs(spark, monkeypatch):
 def test_sign_code(spark):
     rows = [([1.0, -1.0, 0.0, 2.0] + [-1.0] * 59 + [3.0],), (None,), ([],)]
     codes = spark.createDataFrame(rows, "v array<float>").select(hamming_search.sign_code(hamming_search.F.col("v"))).collect()
-    assert [c[0] for c in codes] == [9 - (1 << 63), None, 0]
+    assert [c[0] for c in codes] == [[9 - (1 << 63)], None, [0]]
+
+
+def test_wide_vectors_are_compared_whole(spark):
+    # The first 64 numbers are all alike.
+    rng = random.Random(7)
+    signs = {i: [1.0] * 64 + [rng.choice([-1.0, 1.0]) for _ in range(70)] for i in range(60)}
+    vectors = spark.createDataFrame(list(signs.items()), "id long, v array<double>")
+    codes = vectors.select("id", hamming_search.sign_code(hamming_search.F.col("v")).alias("code"))
+    got = {}
+    for r in sorted(hamming_search.nearest_codes(codes.where("id < 5"), codes, k=4).collect(), key=lambda r: r["rank"]):
+        got.setdefault(r.query_id, []).append((r.distance, r.id))
+    distance = lambda a, b: sum(x != y for x, y in zip(a, b))
+    assert got == {i: sorted((distance(signs[i], v), j) for j, v in signs.items())[:4] for i in range(5)}
