@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import sql_fragments as Q
 from adpulse.functions.stats import pearson_p_value_sql, pearson_r_sql
+from adpulse.operators.joins import salted_join
 from adpulse.operators.players import engagement_measures, known_players
+from adpulse.operators.ranking import average_ranks
 from adpulse.operators.reach import player_view_counts, watchers_by_payer
 
 # The features correlated with each other, in report order.
@@ -141,6 +143,29 @@ def feature_correlation_matrix(ad_views: DataFrame, player_days: DataFrame) -> D
     return watch_engagement_correlation(ad_views, player_days).select("var_x", "var_y", "r")
 
 
+def rank_correlation(features: DataFrame, key: str, cols: tuple[str, ...] = CORRELATED_FEATURES) -> DataFrame:
+    """:func:`correlation_matrix` of the ranks of ``cols`` (Spearman), for a table with one row per ``key``.
+
+    Equal values share their mean rank.  Ranks are joined back to the rows by
+    value; values that very many rows have, such as 0, are spread over tasks.
+    """
+    of, value, cell = "__of", "__value", "__cell"
+    known = features.select(key, *(F.col(c).cast("double").alias(c) for c in cols)).dropna()
+    each = F.explode(F.array(*(F.struct(F.lit(i).alias(of), F.col(c).alias(value)) for i, c in enumerate(cols))))
+    cells = known.select(key, each.alias(cell)).select(key, f"{cell}.*")
+    named = F.concat_ws(":", of, value).alias(cell)
+    ranks = average_ranks(cells, of, value).select(named, "rank")
+    ranked = salted_join(cells.select(key, of, named), ranks, cell, "inner")
+    return correlation_matrix(
+        ranked.groupBy(key).agg(*(F.max(F.when(F.col(of) == i, F.col("rank"))).alias(c) for i, c in enumerate(cols))), cols
+    )
+
+
+def watch_engagement_rank_correlation(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Spearman's rho between engagement and ad-view features, 36 rows: like Pearson's r, but safe from outliers."""
+    return rank_correlation(player_features(ad_views, player_days), "player_id").withColumnRenamed("r", "rho")
+
+
 # DuckDB statements of the same results over tables registered under their
 # names; the tests run them as an independent check of the functions above.
 PLAYER_FEATURES_SQL = f"""
@@ -169,3 +194,14 @@ VIEW_SCATTER_CAPPED_SQL = f"""
 WITH {_SCATTER_SOURCE}
 SELECT not_vale_views, vale_views, count(*) AS players FROM np WHERE not_vale_views <= 100 GROUP BY 1, 2
 """
+
+_RANKED = ", ".join(
+    f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2 AS {c}" for c in CORRELATED_FEATURES
+)
+RANK_CORRELATION_SQL = f"""
+WITH {Q.FEATURES_CTE},
+ranked AS (SELECT player_id, {_RANKED} FROM features),
+cells AS (UNPIVOT ranked ON {", ".join(CORRELATED_FEATURES)} INTO NAME var VALUE v)
+SELECT x.var AS var_x, y.var AS var_y, count(*) AS n, CASE WHEN x.var = y.var THEN 1 ELSE corr(x.v, y.v) END AS rho
+FROM cells x JOIN cells y USING (player_id) GROUP BY 1, 2
+"""

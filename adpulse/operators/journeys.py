@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adpulse.functions import labels as L
 from adpulse.functions import sql_fragments as Q
 from adpulse.functions.measures import MS_PER_MINUTE, money_rest, money_sum, money_total, utc_date
+from adpulse.session import fresh_dir, stored
 
 PLAYER = "global_user_id"
 IAP_REVENUE = "net_revenue_usd_iap_daily"
@@ -23,39 +24,121 @@ SITTING_GAP = 30 * MINUTE
 BLOCK = 6 * 60 * MINUTE
 
 
-def placement_transitions(ad_views: DataFrame) -> DataFrame:
-    """Per placement: which one is watched next in the same sitting, or that the sitting ends (NULL).
+def _in_sittings(views: DataFrame) -> DataFrame:
+    """``views`` (player, ``at`` in microseconds, ``placement``) with ``next_placement``, NULL where the sitting ends.
 
     A view's successor is at most 30 minutes away, so views are ordered within
     blocks of six hours, each block seeing also the first 30 minutes of the
     next one.  No task holds more than one player's views of such a block.
     """
-    views = (
-        ad_views.where(F.col(PLAYER).isNotNull() & F.col("time_utc").isNotNull() & F.col(L.REASON).isNotNull())
-        .select(PLAYER, "time_utc", L.REASON)
-        .distinct()
-        .select(PLAYER, F.unix_micros("time_utc").alias("at"), L.placement().alias("placement"))
-    )
     into_block = F.pmod(F.col("at"), F.lit(BLOCK))
     block = F.col("at") - into_block
     seen_from = F.when(into_block <= SITTING_GAP, F.array(block, block - BLOCK)).otherwise(F.array(block))
     order = Window.partitionBy(PLAYER, "block").orderBy("at", "placement")
     following = F.lead(F.struct("at", "placement")).over(order)
-    pairs = (
+    next_placement = F.when(F.col("following.at") - F.col("at") <= SITTING_GAP, F.col("following.placement"))
+    return (
         views.withColumn("own_block", block)
         .withColumn("block", F.explode(seen_from))
         .withColumn("following", following)
         .where(F.col("block") == F.col("own_block"))
-        .select(
-            "placement",
-            F.when(F.col("following.at") - F.col("at") <= SITTING_GAP, F.col("following.placement")).alias("next_placement"),
-        )
+        .select(*views.columns, next_placement.alias("next_placement"))
     )
-    counts = pairs.groupBy("placement", "next_placement").agg(F.count(F.lit(1)).alias("views"))
+
+
+def _complete_views(ad_views: DataFrame) -> DataFrame:
+    """Ad rows with a player, a time and a reason."""
+    return ad_views.where(F.col(PLAYER).isNotNull() & F.col("time_utc").isNotNull() & F.col(L.REASON).isNotNull())
+
+
+def placement_transitions(ad_views: DataFrame) -> DataFrame:
+    """Per placement: which one is watched next in the same sitting, or that the sitting ends (NULL)."""
+    views = (
+        _complete_views(ad_views)
+        .select(PLAYER, "time_utc", L.REASON)
+        .distinct()
+        .select(PLAYER, F.unix_micros("time_utc").alias("at"), L.placement().alias("placement"))
+    )
+    counts = _in_sittings(views).groupBy("placement", "next_placement").agg(F.count(F.lit(1)).alias("views"))
     share = F.col("views") / F.sum("views").over(Window.partitionBy("placement"))
     return counts.withColumn("share", share)
 
 
+# A walk through the placements counts as finished once less than this chance of going on is left.
+WALK_TOLERANCE = 1e-12
+
+
+def _visits(steps: DataFrame) -> DataFrame:
+    """Expected visits to ``j`` of a random walk from ``i``, for all pairs that it can reach, the start included.
+
+    ``steps`` has the chance ``p`` of going from ``i`` to ``j`` next.  The visits
+    within twice as many steps follow from those within the steps so far, so
+    walks of any length take few rounds, each a join of the placements' chances.
+    """
+    spark = steps.sparkSession
+    far = stored(steps, "walk-steps")
+    states = far.select(F.explode(F.array("i", "j")).alias("i")).distinct()
+    visits = stored(states.select("i", F.col("i").alias("j"), F.lit(1.0).alias("p")), "walk-visits")
+    while True:
+        # What the walk has still to do after the steps so far.
+        left = far.groupBy("i").agg(F.sum("p").alias("left")).agg(F.max("left")).first()[0]
+        if left is None or left < WALK_TOLERANCE:
+            return visits
+        ahead = far.select(F.col("i").alias("via"), F.col("j").alias("to"), F.col("p").alias("q"))
+        both = visits.withColumn("far", F.lit(False)).unionByName(far.withColumn("far", F.lit(True)))
+        moved = both.join(ahead, both["j"] == ahead["via"]).select("far", "i", F.col("to").alias("j"), (F.col("p") * F.col("q")).alias("p"))
+        summed = moved.unionByName(both.where("not far")).groupBy("far", "i", "j").agg(F.sum("p").alias("p"))
+        path = fresh_dir(spark, "walk")
+        summed.write.parquet(path)
+        doubled = spark.read.schema(summed.schema).parquet(path)
+        visits, far = (doubled.where(F.col("far") == which).drop("far") for which in (False, True))
+
+
+def placement_removal_loss(ad_views: DataFrame) -> DataFrame:
+    """Per placement: a sitting's expected revenue if it ended, unpaid, on reaching it, and the share lost by that.
+
+    A sitting is a random walk over the placements with the starts, moves and
+    ends seen in the log.  Removing a placement loses what the walk earns from
+    the first visit on: the chance of ever reaching it times the revenue from there.
+    """
+    views = (
+        _complete_views(ad_views)
+        .groupBy(PLAYER, "time_utc", L.REASON)
+        .agg(F.coalesce(F.max(L.REVENUE), F.lit(0.0)).alias("revenue"))
+        .select(PLAYER, F.unix_micros("time_utc").alias("at"), L.placement().alias("placement"), "revenue")
+    )
+    moves = stored(
+        _in_sittings(views)
+        .groupBy(F.col("placement").alias("i"), F.col("next_placement").alias("j"))
+        .agg(F.count(F.lit(1)).alias("views"), money_sum("revenue").alias("exact"), money_rest("revenue").alias("rest")),
+        "placement-moves",
+    )
+    placements = moves.groupBy("i").agg(F.sum("views").alias("n"), _revenue("exact", "rest").alias("revenue"))
+    steps = moves.where("j is not null").join(placements, "i").select("i", "j", (F.col("views") / F.col("n")).alias("p"))
+    # Every sitting has one end.
+    sittings, revenue = moves.agg(
+        F.sum(F.when(F.col("j").isNull(), F.col("views"))).cast("double"), _revenue("exact", "rest")
+    ).first()
+    earns = placements.select(F.col("i").alias("j"), (F.col("revenue") / F.col("n")).alias("each"))
+    visits = _visits(steps.select("i", "j", "p"))
+    # Visits to a placement are the chance of reaching it times the visits once it is reached.
+    onwards = (
+        visits.join(earns, "j")
+        .groupBy("i")
+        .agg(F.sum(F.col("p") * F.col("each")).alias("earned"), F.max(F.when(F.col("i") == F.col("j"), F.col("p"))).alias("returns"))
+    )
+    expected = F.lit(revenue) / F.lit(sittings)
+    # A placement that no move starts from or leads to is the whole sitting.
+    earned, returns = F.coalesce("earned", F.col("revenue") / F.col("n")), F.coalesce("returns", F.lit(1.0))
+    lost = F.col("n") / F.lit(sittings) / returns * earned
+    return placements.join(onwards, "i", "left").select(
+        F.col("i").alias("placement"),
+        F.col("n").alias("views"),
+        (expected - lost).alias("revenue_without"),
+        F.when(expected != 0, lost / expected).alias("loss_share"),
+    )
+
+
 def _first_date(player_days: DataFrame) -> Column:
     return player_days.agg(F.min("date")).scalar()
 
@@ -172,6 +255,48 @@ def new_player_cohorts(ad_views: DataFrame, player_days: DataFrame) -> DataFrame
     )
 
 
+# A player who has been away for longer than this many days counts as lost.
+AWAY_DAYS = 7
+
+
+def new_player_survival(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """How long new players keep playing (Kaplan-Meier), with and without an ad on their first day.
+
+    One row per group and ``day`` on which someone's known play ends: players
+    ``at_risk`` until then, those ``lost`` on it, and the share still playing
+    after it.  Players seen in the last week of the snapshot may still be
+    playing; they leave the risk set without counting as lost.
+    """
+    players = (
+        player_days.where(F.col(PLAYER).isNotNull())
+        .groupBy(F.col(PLAYER).alias("player_id"))
+        .agg(F.min("registration_date").alias("day"), F.max("date").alias("latest"))
+        .where(F.col("latest").isNotNull() & (F.col("day") >= _first_date(player_days)))
+    )
+    watched = (
+        ad_views.where(F.col(PLAYER).isNotNull() & L.counted_view())
+        .select(F.col(PLAYER).alias("player_id"), utc_date("time_utc").alias("day"), F.lit(True).alias("ads"))
+        .distinct()
+    )
+    ends = (
+        players.join(watched, ["player_id", "day"], "left")
+        .groupBy(
+            F.coalesce("ads", F.lit(False)).alias("first_day_ads"),
+            F.greatest(F.date_diff("latest", "day"), F.lit(0)).alias("day"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("ended"),
+            F.count_if(F.date_diff(_last_date(player_days), "latest") > AWAY_DAYS).alias("lost"),
+        )
+    )
+    # One row per group and day from here on.
+    by_day = Window.partitionBy("first_day_ads").orderBy("day")
+    onwards = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = ends.withColumn("at_risk", F.sum("ended").over(onwards))
+    kept = F.product(F.lit(1.0) - F.col("lost") / F.col("at_risk")).over(by_day)
+    return at_risk.select("first_day_ads", "day", "at_risk", "lost", kept.alias("survival"))
+
+
 # Measures of play: output name, snapshot column and what one unit of the output is made of.
 PLAY_MEASURES = (
     ("minutes", "playtime_daily", MS_PER_MINUTE),
@@ -338,3 +463,16 @@ SELECT CAST(date - start AS INTEGER) AS day_offset, count(DISTINCT u) AS players
        avg(t) AS mean_trainings, avg(ct) AS control_trainings
 FROM d LEFT JOIN c USING (date) WHERE start IS NOT NULL GROUP BY 1
 """
+
+NEW_PLAYER_SURVIVAL_SQL = """
+WITH e AS (SELECT min(date) AS lo, max(date) AS hi FROM player_days),
+p AS (SELECT global_user_id AS u, min(registration_date) AS r, max(date) AS latest FROM player_days WHERE global_user_id IS NOT NULL
+      GROUP BY 1 HAVING max(date) IS NOT NULL AND min(registration_date) >= (SELECT lo FROM e)),
+a AS (SELECT DISTINCT u FROM p JOIN ad_views ON global_user_id = u AND CAST(time_utc AS DATE) = r
+      WHERE va_reward_reason IS NOT NULL AND revenue_usd IS NOT NULL),
+l AS (SELECT a.u IS NOT NULL AS f, CAST(greatest(latest - r, 0) AS INTEGER) AS day, latest < hi - 7 AS lost
+      FROM p LEFT JOIN a USING (u), e),
+k AS (SELECT d.f, d.day, count(*) AS at_risk, count_if(l.lost AND l.day = d.day) AS lost
+      FROM (SELECT DISTINCT f, day FROM l) d JOIN l ON l.f = d.f AND l.day >= d.day GROUP BY 1, 2)
+SELECT f AS first_day_ads, day, at_risk, lost, product(1 - lost / at_risk) OVER (PARTITION BY f ORDER BY day) AS survival FROM k
+"""

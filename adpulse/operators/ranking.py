@@ -41,3 +41,22 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -
         *df.columns,
         (F.col(offset) + F.col(local) + start).cast("int").alias(name),
     )
+
+
+def average_ranks(values: DataFrame, by: str, value: str) -> DataFrame:
+    """The rank of each distinct ``value`` within ``by``, from 1; equal values share the mean of their places.
+
+    Equal values are counted first, and only the distinct ones are sorted.
+    Ranges of them are numbered in tasks of their own and then moved on by the
+    rows in earlier ranges.
+    """
+    part, n, offset = "__part", "__n", "__offset"
+    counted = values.groupBy(by, value).agg(F.count(F.lit(1)).alias(n))
+    ranged = stored(counted.orderBy(by, value).withColumn(part, F.spark_partition_id()), "ranked")
+    # One row per range and group.
+    earlier = Window.partitionBy(by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(by, part).agg(F.sum(n).alias(offset))
+    offsets = sizes.select(by, part, F.coalesce(F.sum(offset).over(earlier), F.lit(0)).alias(offset))
+    within = Window.partitionBy(by, part).orderBy(value)
+    through = F.sum(n).over(within) + F.col(offset)
+    return ranged.join(offsets, [by, part]).select(by, value, (through - (F.col(n) - 1) / 2).alias("rank"))

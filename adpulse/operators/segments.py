@@ -96,6 +96,24 @@ def _snapshot_player_segments(ad_views: DataFrame, player_days: DataFrame) -> Da
     )
 
 
+def watch_summary_cube(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
+    """Players and their views by country, payer flag and segment, with every subtotal and the total.
+
+    ``country_total``, ``payer_total`` and ``segment_total`` say which columns a
+    row sums over; a NULL in a column that is not summed over is a value of its own.
+    """
+    groups = _snapshot_player_segments(ad_views, player_days).cube("country", "is_payer", "segment")
+    over_all = lambda c: (F.grouping(c) == 1)
+    return groups.agg(
+        over_all("country").alias("country_total"),
+        over_all("is_payer").alias("payer_total"),
+        over_all("segment").alias("segment_total"),
+        F.count(F.lit(1)).alias("players"),
+        F.sum("vale_views").alias("vale_views"),
+        F.sum("not_vale_views").alias("not_vale_views"),
+    )
+
+
 def player_payer_segments(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
     """One row per snapshot player with payer flag and segment."""
     return _snapshot_player_segments(ad_views, player_days).select("player_id", "is_payer", "segment")
@@ -417,3 +435,11 @@ SELECT country, count(*) AS players, count_if(is_payer) AS payers, count_if(segm
        CAST(sum(vale_views) AS BIGINT) AS vale_views, CAST(sum(not_vale_views) AS BIGINT) AS not_vale_views
 FROM players GROUP BY country
 """
+
+WATCH_SUMMARY_CUBE_SQL = f"""
+WITH {_SNAPSHOT_PLAYERS_CTE}
+SELECT country, is_payer, segment, grouping(country) = 1 AS country_total, grouping(is_payer) = 1 AS payer_total,
+       grouping(segment) = 1 AS segment_total, count(*) AS players,
+       CAST(sum(vale_views) AS BIGINT) AS vale_views, CAST(sum(not_vale_views) AS BIGINT) AS not_vale_views
+FROM players GROUP BY CUBE (country, is_payer, segment)
+"""

@@ -274,3 +274,70 @@ def upsert_view_counts(
     return view_count_table(store.read())
 
 
+WATCHER_STATE_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("players", T.BinaryType())])
+# Up to 2^14 players a day are counted exactly; beyond, the standard error is 0.8 %.
+SKETCH_LOG_SIZE = 14
+
+
+def _watcher_rows(ad_batch: DataFrame, by: tuple = ()) -> DataFrame:
+    watching = F.col("date").isNotNull() & F.col("global_user_id").isNotNull() & F.col(L.REASON).isNotNull()
+    sketch = F.theta_sketch_agg("global_user_id", SKETCH_LOG_SIZE)
+    return ad_batch.where(watching).groupBy(*by, "date").agg(sketch.alias("players"))
+
+
+def _combine_watchers(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date").agg(F.theta_union_agg("players", SKETCH_LOG_SIZE).alias("players"))
+
+
+def trailing_reach(daily: DataFrame) -> DataFrame:
+    """Distinct watchers of the last 7 and 28 days, and returning ones, for each calendar date.
+
+    ``daily`` has a sketch of the ``players`` of each ``date``.  Weeks are merged
+    from days, and longer spans from weeks, so no date's sketch is copied more
+    than a few times.
+    """
+    day = F.explode(F.sequence("first", "last")).alias("date")
+    calendar = daily.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null").select(day)
+    union = lambda sketch: F.theta_union_agg(sketch, SKETCH_LOG_SIZE)
+    weeks = (
+        daily.select(F.explode(F.sequence("date", F.date_add("date", 6))).alias("date"), "players")
+        .groupBy("date")
+        .agg(union("players").alias("players"))
+    )
+    # The week that ends with a date, and those that end 7, 14 and 21 days before it.
+    back = F.explode(F.array(*(F.lit(7 * w) for w in range(4)))).alias("back")
+    spans = (
+        weeks.select("date", "players", back)
+        .select(F.date_add("date", F.col("back")).alias("date"), "players", "back")
+        .groupBy("date")
+        .agg(
+            union(F.when(F.col("back") == 0, F.col("players"))).alias("week"),
+            union(F.when(F.col("back") == 7, F.col("players"))).alias("before"),
+            union("players").alias("month"),
+        )
+    )
+    size = lambda sketch: F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
+    return calendar.join(spans, "date", "left").select(
+        "date",
+        size("week").alias("reach_7"),
+        size("month").alias("reach_28"),
+        size(F.theta_intersection("week", "before")).alias("returning_7"),
+    )
+
+
+def update_trailing_reach(
+    spark: SparkSession,
+    ad_views: DataFrame,
+    root: str,
+    delivery: str,
+    batches: list[str] | None = None,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Add the ad log to the daily watcher sketches stored at ``root``, and return :func:`trailing_reach` of them all.
+
+    Only the rows of dates that this ``delivery`` has not added yet are read.
+    Repeated rows, and dates added again, change nothing.
+    """
+    store = StoredTable(spark, root, WATCHER_STATE_SCHEMA, _combine_watchers)
+    _run_batches(store, ad_views, delivery, batches, _watcher_rows, stop_after)
+    return trailing_reach(store.read())
