@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.llm import (
     decontamination,
     hamming_search,
+    language,
     line_dedup,
     mixing,
     pii,
@@ -125,3 +126,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from three quarters of them."""
+    held_out = F.coalesce(_id_remainder(4) == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit_languages(docs.where(~held_out))
+    return language.identify_languages(docs.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score")
+    )
