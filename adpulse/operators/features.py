@@ -163,7 +163,8 @@ def rank_correlation(features: DataFrame, key: str, cols: tuple[str, ...] = CORR
 
 def watch_engagement_rank_correlation(ad_views: DataFrame, player_days: DataFrame) -> DataFrame:
     """Spearman's rho between engagement and ad-view features, 36 rows: like Pearson's r, but safe from outliers."""
-    return rank_correlation(player_features(ad_views, player_days), "player_id").withColumnRenamed("r", "rho")
+    ranks = rank_correlation(player_features(ad_views, player_days), "player_id")
+    return ranks.select("var_x", "var_y", "n", F.col("r").alias("rho"))
 
 
 # DuckDB statements of the same results over tables registered under their

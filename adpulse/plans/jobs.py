@@ -9,8 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.operators import approx, features, journeys, loads, placements, players, quality, reach, segments
+from adpulse.operators import (
+    approx,
+    comparisons,
+    features,
+    forecasts,
+    groups,
+    journeys,
+    loads,
+    placements,
+    players,
+    quality,
+    reach,
+    segments,
+    shifts,
+)
 from adpulse.sources.tables import (
+    read_ad_requests,
     read_ad_view_lines,
     read_ad_views,
     read_player_day_lines,
@@ -432,3 +447,53 @@ def first_vale_view_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_churn_scores(spark: SparkSession, data_dir: str, cutoff: str = "2026-04-19") -> DataFrame:
     """Every recently active player's chance of staying away in the week after ``cutoff``."""
     return journeys.player_churn_scores(ad_views(spark, data_dir), player_days(spark, data_dir), cutoff)
+
+
+def placement_removal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad revenue that a sitting loses if a placement is withdrawn."""
+    return journeys.placement_removal_loss(ad_views(spark, data_dir))
+
+
+def new_player_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long new players keep playing, with and without an ad on their first day."""
+    return journeys.new_player_survival(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def comparable_watcher_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play and tokens of ad watchers beside those of comparable other players."""
+    return comparisons.comparable_watcher_effect(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def watcher_comparability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike watchers and their comparable players were on their first day."""
+    return comparisons.watcher_comparability(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def watcher_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between ad watchers and other players, with the bounds that chance allows."""
+    return comparisons.watcher_difference_intervals(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def player_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2026-04-12") -> DataFrame:
+    """Every recently active player's revenue in the two weeks after ``cutoff``, forecast and actual."""
+    return forecasts.player_revenue_forecast(ad_views(spark, data_dir), player_days(spark, data_dir), cutoff)
+
+
+def placement_revenue_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods between shifts of each placement's daily revenue."""
+    return shifts.placement_revenue_shifts(ad_views(spark, data_dir))
+
+
+def co_watching_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that ask for ads at the same moments, in groups."""
+    return groups.co_watching_accounts(read_ad_requests(spark, table_path(data_dir, "ad_requests")))
+
+
+def watch_engagement_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation between engagement and ad-view features."""
+    return features.watch_engagement_rank_correlation(ad_views(spark, data_dir), player_days(spark, data_dir))
+
+
+def watch_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players and views by country, payer flag and segment, with all subtotals."""
+    return segments.watch_summary_cube(ad_views(spark, data_dir), player_days(spark, data_dir))

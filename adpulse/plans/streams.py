@@ -102,6 +102,10 @@ def player_view_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert_view_counts(spark, ad_views(spark, data_dir), root, delivery="all")
 
 
+def trailing_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and four-weekly ad reach per date, from a stored sketch of each log date's watchers."""
+    root = fresh_dir(spark, "trailing_ad_reach")
+    return incremental.update_trailing_reach(spark, ad_views(spark, data_dir), root, delivery="all")
 
 
 # DuckDB statements of the final results of the jobs above, over tables

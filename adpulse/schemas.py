@@ -72,6 +72,13 @@ LINES_COLUMNS: list[tuple[str, T.DataType]] = [
     ("line", T.StringType()),
 ]
 
+# The ad server's log: one row per request for an ad.
+AD_REQUESTS_COLUMNS: list[tuple[str, T.DataType]] = [
+    ("requested_at", T.TimestampType()),
+    ("global_user_id", T.LongType()),
+    ("outcome", T.StringType()),
+]
+
 
 def struct_of(columns: list[tuple[str, T.DataType]]) -> T.StructType:
     """Build a nullable StructType from an ordered (name, type) list."""
@@ -81,6 +88,7 @@ def struct_of(columns: list[tuple[str, T.DataType]]) -> T.StructType:
 AD_VIEWS_SCHEMA = struct_of(AD_VIEWS_COLUMNS)
 PLAYER_DAYS_SCHEMA = struct_of(PLAYER_DAYS_COLUMNS)
 LINES_SCHEMA = struct_of(LINES_COLUMNS)
+AD_REQUESTS_SCHEMA = struct_of(AD_REQUESTS_COLUMNS)
 
 AD_VIEWS_NAMES = [name for name, _ in AD_VIEWS_COLUMNS]
 PLAYER_DAYS_NAMES = [name for name, _ in PLAYER_DAYS_COLUMNS]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from adpulse.schemas import AD_VIEWS_SCHEMA, LINES_SCHEMA, PLAYER_DAYS_SCHEMA
+from adpulse.schemas import AD_REQUESTS_SCHEMA, AD_VIEWS_SCHEMA, LINES_SCHEMA, PLAYER_DAYS_SCHEMA
 from adpulse.sources.csv_lines import parse_value_sql
 from adpulse.sources.files import HadoopFiles
 
@@ -31,6 +31,11 @@ def read_player_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PLAYER_DAYS_SCHEMA).parquet(path)
 
 
+def read_ad_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The ad server's log from Parquet: one row per request for an ad."""
+    return spark.read.schema(AD_REQUESTS_SCHEMA).parquet(path)
+
+
 def read_ad_view_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text lines of the ad-log CSV export (file_name, line_no, line)."""
     return spark.read.schema(LINES_SCHEMA).parquet(path)

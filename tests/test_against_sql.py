@@ -16,6 +16,9 @@ from adpulse.plans import jobs, streams
 from .conftest import data_root, duck_for, duck_rows, spark_rows
 
 CASES = {
+    "new_player_survival": (jobs.new_player_survival, journeys.NEW_PLAYER_SURVIVAL_SQL),
+    "watch_engagement_rank_correlation": (jobs.watch_engagement_rank_correlation, features.RANK_CORRELATION_SQL),
+    "watch_summary_cube": (jobs.watch_summary_cube, segments.WATCH_SUMMARY_CUBE_SQL),
     "placement_transitions": (jobs.placement_transitions, journeys.PLACEMENT_TRANSITIONS_SQL),
     "first_purchase_attribution": (jobs.first_purchase_attribution, journeys.FIRST_PURCHASE_ATTRIBUTION_SQL),
     "new_player_cohorts": (jobs.new_player_cohorts, journeys.NEW_PLAYER_COHORTS_SQL),
