@@ -9,6 +9,7 @@ branch-and-bound search finds the edits of least cost for each conversation.
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,17 +42,19 @@ def first_faults(turns: list[tuple[str, str]]) -> list[str | None]:
     return faults
 
 
-def _edits(state: int, role: str, fault: str | None) -> list[tuple[str, int, int]]:
-    """(initial of the edit, its cost, where it leads) for what can be done with a turn."""
+@cache
+def _edits(state: int, initial: str, fault: str | None) -> list[tuple[str, int, int]]:
+    """(initial of the edit, its cost, where it leads) for what can be done with a turn whose role begins with ``initial``."""
     edits = [("D", DELETE_COST, state)]
     if fault not in ("blank", "duplicate"):
         unfinished = TRUNCATED_COST if fault else 0
-        if role[:1] in NEXT[state]:
-            edits.append(("K", unfinished, NEXT[state][role[:1]]))
+        if initial in NEXT[state]:
+            edits.append(("K", unfinished, NEXT[state][initial]))
         edits += [("R", REROLE_COST + unfinished, to) for new, to in NEXT[state].items() if new in NAMES]
     return edits
 
 
+@cache
 def _inserts(state: int) -> list[tuple[str, int, int]]:
     return [("I", INSERT_COST, to) for new, to in NEXT[state].items() if new in NAMES]
 
@@ -64,9 +67,10 @@ def _least_costs(turns: list[tuple[str, str]], faults: list[str | None]) -> list
     """
     bounds = [[0, 2 * INSERT_COST, INSERT_COST, 0]]
     for (role, _), fault in zip(reversed(turns), reversed(faults)):
-        costs = [min(cost + bounds[-1][to] for _, cost, to in _edits(state, role, fault)) for state in range(4)]
-        for _ in range(2):  # up to two turns may have to be added before the next one
-            costs = [min(costs[state], *(cost + costs[to] for _, cost, to in _inserts(state))) for state in range(4)]
+        costs = [min(cost + bounds[-1][to] for _, cost, to in _edits(state, role[:1], fault)) for state in range(4)]
+        # Turns may be added first: at most one after a user or assistant turn, so these come first.
+        for state in (USER, ASSISTANT, SYSTEM, BEGIN):
+            costs[state] = min(costs[state], *(cost + costs[to] for _, cost, to in _inserts(state)))
         bounds.append(costs)
     return bounds[::-1]
 
@@ -88,7 +92,7 @@ def cheapest_edits(turns: list[tuple[str, str]], faults: list[str | None]) -> tu
             continue
         ahead = [(at, *edit) for edit in _inserts(state)]
         if at < len(turns):
-            ahead += [(at + 1, *edit) for edit in _edits(state, turns[at][0], faults[at])]
+            ahead += [(at + 1, *edit) for edit in _edits(state, turns[at][0][:1], faults[at])]
         ways = [(cost + more + bounds[then][to], audit + name, cost + more, then, to) for then, name, more, to in ahead]
         # The most promising edit is on top of the stack.
         stack += sorted(ways, reverse=True)
@@ -122,10 +126,7 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
     """
     empty = F.lit("")
     turn = F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
-    gaps = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
-    grouped = conversations.groupBy("conv_id").agg(
-        F.coalesce(gaps, F.lit(0)).cast("long").alias("gaps"), F.sort_array(F.collect_list(turn)).alias("turns")
-    )
+    grouped = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         counts, costs, audits, repaired = [], [], [], []
@@ -134,7 +135,9 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
             faults = first_faults(turns)
             illegal = sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in zip(turns, turns[1:]))
             found = Counter(faults)
-            counts.append([*(found[fault] for fault in FAULTS), illegal])
+            numbers = {row["turn"] for row in rows} - {None}
+            gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+            counts.append([gaps, *(found[fault] for fault in FAULTS), illegal])
             cost, audit = cheapest_edits(turns, faults)
             costs.append(cost)
             audits.append(audit)
@@ -148,7 +151,7 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
         ]
 
     added = (
-        "blank long, duplicate long, truncated long, illegal long, cost long, audit string, "
+        "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, "
         "repaired array<struct<role: string, text: string>>"
     )
     return with_arrow_columns(grouped, added, lambda: compute).drop("turns")
