@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 # quote that never closes is ordinary text.  Possessive repeats run without
 # recursion, so a field may be of any length.
 FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|")*+)'
-_QUOTED = r'(?s)^"[^"]*+(?:""[^"]*+)*+"$'
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+_QUOTED = r'(?s)^"[^"]*+(?:""[^"]*+)*+"\z'
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def split_fields(line: Column) -> Column:

@@ -282,6 +282,18 @@ def test_ad_log_audit_matches_an_independent_parser(spark):
                  loads.ad_log_load_audit, loads.AD_LOG_HEADER)
 
 
+def test_a_carriage_return_is_part_of_its_field(spark):
+    lines = [
+        ("a.csv", 1, AD_HEADER),
+        ("a.csv", 2, '2026-03-02\r,7\r,2026-03-02 10:56:07\r,"X"\r,0.5\r'),
+        ("a.csv", 3, "2026-03-02,7,2026-03-02 10:56:07,X,0.5"),
+    ]
+    got = {r.line_no: r for r in loads.ad_log_load(_lines(spark, lines)).collect()}
+    assert (got[2].date, got[2].global_user_id, got[2].time_utc, got[2].revenue_usd) == (None,) * 4
+    assert (got[2].va_reward_reason, got[3].va_reward_reason, got[3].revenue_usd) == ('"X"\r', "X", 0.5)
+    assert loads.ad_log_load_audit(_lines(spark, lines)).first().bad_lines == 1
+
+
 def test_long_quoted_fields_and_inner_quotes(spark):
     from pyspark.sql import functions as F
 
