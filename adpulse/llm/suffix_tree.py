@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ GAIN_PER_WORD = 6.0
 HELD_GRAMS = 1 << 20
 _CACHED_WORDS = 1 << 18
 # Bytes of text worked on at once, which bounds a task's memory.
-_PIECE_BYTES = 1 << 23
+_PIECE_BYTES = 1 << 20
 _FILTER_BITS = 30
 _SEGMENT_BITS = 8
 # The context of a single word.
@@ -70,12 +71,14 @@ class _Keys(dict):
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about ``_PIECE_BYTES`` of ``text``."""
+    """The rows of ``batches`` in pieces of about ``_PIECE_BYTES`` of ``text``; a longer text is in one piece."""
     for batch in batches:
         if batch.num_rows:
-            rows = max(1, batch.num_rows * _PIECE_BYTES // max(batch.column("text").nbytes, _PIECE_BYTES))
-            for start in range(0, batch.num_rows, rows):
-                yield batch.slice(start, rows)
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            piece = np.cumsum(sizes, dtype=np.int64) // _PIECE_BYTES
+            starts = np.flatnonzero(np.diff(piece, prepend=-1))
+            for start, end in zip(starts, np.append(starts[1:], batch.num_rows)):
+                yield batch.slice(start, end - start)
 
 
 def _encode(texts: pa.Array, keys: _Keys) -> tuple[np.ndarray, np.ndarray]:
