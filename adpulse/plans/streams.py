@@ -17,7 +17,7 @@ from adpulse.plans import incremental
 from adpulse.plans.jobs import ad_views, player_days
 from adpulse.session import fresh_dir
 from adpulse.sources.tables import stream_ad_views, stream_player_days, table_path
-from adpulse.streaming import ad_log, snapshot
+from adpulse.streaming import ad_limits, ad_log, snapshot
 from adpulse.streaming.results import read_result
 
 HOURLY_SCHEMA = T.StructType(
@@ -90,6 +90,13 @@ def stream_hourly_views_watermarked(spark: SparkSession, data_dir: str) -> DataF
     return spark.read.schema(HOURLY_SCHEMA).parquet(f"{base}/result")
 
 
+def ad_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players with more than ten ad views in one UTC hour, kept current over the ad log read as a stream."""
+    base = fresh_dir(spark, "ad_limit_alerts")
+    _run(ad_limits.ad_limit_changes(_ad_stream(spark, data_dir), f"{base}/result", f"{base}/checkpoint"))
+    return ad_limits.ad_limit_alerts(spark, f"{base}/result")
+
+
 def player_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player table after merging the snapshot one date at a time."""
     root = fresh_dir(spark, "player_dimension_merge")

@@ -12,6 +12,7 @@ import pytest
 
 from adpulse.operators import features, journeys, placements, players, quality, reach, segments
 from adpulse.plans import jobs, streams
+from adpulse.streaming import ad_limits
 
 from .conftest import data_root, duck_for, duck_rows, spark_rows
 
@@ -92,6 +93,7 @@ CASES = {
     "stream_daily_position_views": (streams.stream_daily_position_views, placements.DAILY_VIEWS_BY_TREND_LABEL_SQL),
     "stream_placement_totals": (streams.stream_placement_totals, streams.PLACEMENT_RUNNING_TOTALS_SQL),
     "stream_daily_watchers": (streams.stream_daily_watchers, streams.DAILY_WATCHERS_SQL),
+    "ad_limit_alerts": (streams.ad_limit_alerts, ad_limits.AD_LIMIT_ALERTS_SQL),
     "stream_daily_engagement": (streams.stream_daily_engagement, players.DAILY_ENGAGEMENT_SQL),
 }
 

@@ -16,7 +16,7 @@ from pyspark.sql import Row
 from adpulse.operators import placements, players
 from adpulse.schemas import AD_VIEWS_SCHEMA, PLAYER_DAYS_NAMES, PLAYER_DAYS_SCHEMA
 from adpulse.sources.tables import stream_ad_views, stream_player_days
-from adpulse.streaming import ad_log, snapshot
+from adpulse.streaming import ad_limits, ad_log, snapshot
 from adpulse.streaming.results import read_result
 
 from .conftest import canonical
@@ -171,3 +171,31 @@ def test_registered_hourly_stream_matches_batch_counts_for_closed_hours(spark):
     assert set(got) <= set(want)
     assert closed <= set(got)
     assert all(got[h] == want[h] for h in got)
+
+
+def test_ad_limits_survive_restarts_and_forget_closed_hours(spark):
+    minute = lambda day, m: _ts(day, 9) + dt.timedelta(minutes=m)
+    view = lambda logged, day, m, player=1: Row(logged, player, minute(day, m), "FREE_TOKENS", None)
+    late, too_late, much_later = D1 + dt.timedelta(days=3), D1 + dt.timedelta(days=4), D1 + dt.timedelta(days=20)
+    files = [
+        # Ten views are allowed; the repeated one is one view, and one clock runs years ahead.
+        [view(D1, D1, m) for m in range(10, 20)] + [view(D1, D1, 10), view(D1, dt.date(2031, 1, 1), 0)],
+        # The rest of the same date.
+        [view(D1, D1, 30), view(D1, D1, 19), view(D1, D1, 5, player=2)],
+        # An earlier view that was recorded late moves the moment to minute 19.
+        [view(late, D1, 1), view(late, D1, 30)],
+        [view(too_late, D1, 2)],
+        [view(much_later, much_later, 0)],
+    ]
+    for steps in ([1, 1, 1, 1, 1], [5], [2, 0, 3]):
+        queries = []
+
+        def start(stream, result, checkpoint):
+            queries.append(ad_limits.ad_limit_changes(stream, result, checkpoint))
+            return queries[-1]
+
+        result = _run_in_steps(spark, start, files, AD_VIEWS_SCHEMA, stream_ad_views, steps)
+        got = [tuple(row) for row in ad_limits.ad_limit_alerts(spark, result).collect()]
+        assert got == [(1, _ts(D1, 9), minute(D1, 19), 12)]
+        # Only the newest hour and the one ahead of its time can still get views.
+        assert queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 2
