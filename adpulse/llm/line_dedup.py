@@ -86,20 +86,20 @@ def drop_lines(docs: DataFrame, keys: DataFrame, common: DataFrame) -> DataFrame
     dropped = (
         keys.select("text_hash", F.posexplode("keys").alias("line", "key"))
         .join(common, "key", "left_semi")
-        .groupBy("text_hash")
-        .agg(F.collect_set("line").alias("dropped"))
+        .groupBy(F.col("text_hash").alias("__text_hash"))
+        .agg(F.collect_set("line").alias("__dropped"))
     )
     # The lines are split below the join, so that they are split once and not for each line kept.
-    split = docs.withColumns({"text_hash": F.xxhash64("text"), "__lines": _lines()}).drop("text")
-    joined = split.join(dropped, "text_hash", "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "dropped")
-    text = F.when(F.col("dropped").isNull(), F.array_join("__lines", "\n")).otherwise(
+    split = docs.withColumns({"__text_hash": F.xxhash64("text"), "__lines": _lines()}).drop("text")
+    joined = split.join(dropped, "__text_hash", "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__dropped")
+    text = F.when(F.col("__dropped").isNull(), F.array_join("__lines", "\n")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.col("__lines")[i]), "\n")
     )
     added = {
         "text": text,
         "n_lines": F.size("__lines").cast("long"),
-        "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long"),
+        "n_dropped": F.coalesce(F.size("__dropped"), F.lit(0)).cast("long"),
     }
     names = [*docs.columns, *(n for n in ("n_lines", "n_dropped") if n not in docs.columns)]
     return joined.select(*[added[n].alias(n) if n in added else F.col(n) for n in names])

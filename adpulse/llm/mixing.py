@@ -113,14 +113,14 @@ def mix_sources(
     Sizes are words.  ``copies`` is from 0 to ``most``; a source's rows times
     their copies come within one document of its target.  Rows without a source
     form a source of their own; null and empty texts have size 0.  Rows equal in
-    ``key`` and text are taken alike.  The choice depends on the rows alone, so
+    ``key`` and text are taken alike and count as one document here.  The choice depends on the rows alone, so
     reruns agree.  Columns with the new names are replaced.
     """
     rows = stored(docs.select("source", _place(key).alias("place"), n_words().alias("size")), "mix-rows")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = _thresholds(rows, source_targets(sizes, weights, most)).withColumnRenamed("source", "__of")
+    plan = _thresholds(rows, source_targets(sizes, weights, most)).withColumnsRenamed({"source": "__of", "threshold": "__threshold"})
     kept = docs.drop("size", "source_size", "target", "copies")
-    taken = F.col("copies") + (_place(key) < F.col("threshold")).cast("long")
+    taken = F.col("copies") + (_place(key) < F.col("__threshold")).cast("long")
     return (
         kept.withColumn("size", n_words())
         .join(plan, F.col("source").eqNullSafe(F.col("__of")), "left")

@@ -26,7 +26,6 @@ ORDER = 4
 DISCOUNT = 0.75
 CLASS_DISCOUNT = 3
 SAMPLE_ROWS = 4000
-SAMPLE_WORDS = 1 << 20
 THRESHOLD = 0.3
 _CACHED_WORDS = 1 << 20
 _START, _END = b"\x01", b"\x02"
@@ -135,16 +134,12 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-x)) if x > -700 else 0.0
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_words: int = SAMPLE_WORDS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on at most ``sample_rows`` toxic and three times as many ordinary documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with a null in either
     are ignored).  The sample is drawn by a hash of the id.  Equally many
-    documents of each class train the models, which read at most the
-    ``sample_words`` most frequent distinct words; the others calibrate the
-    score.  Without labels of both classes every text scores 0.
+    documents of each class train the models; the others calibrate the score.  Without labels of both classes every text scores 0.
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("id"), "toxic")
     usable = usable.withColumn("place", F.xxhash64("id"))
@@ -158,7 +153,7 @@ def fit_toxicity(
     # Equally much of both classes trains the models; the rest calibrates.  Going by
     # rank, two labels of a class are enough for it to be in both parts.
     trains = F.when(F.col("toxic") == 1, F.col("rank") % 5 != 2).otherwise((F.col("rank") % 15).isin(1, 5, 9, 13))
-    found = docs.join(chosen, F.col("doc_id") == F.col("id"))
+    found = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id"))
     sample = stored(found.select("text", "toxic", trains.alias("trains")), "toxicity-sample")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +172,7 @@ def fit_toxicity(
         .mapInArrow(count_words, "word binary, ordinary long, toxic long")
         .groupBy("word")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .orderBy((F.col("ordinary") + F.col("toxic")).desc(), "word")
-        .limit(sample_words)
+        .orderBy("word")
         .toArrow()
     )
     counted = zip(words["word"].to_pylist(), words["ordinary"].to_pylist(), words["toxic"].to_pylist())

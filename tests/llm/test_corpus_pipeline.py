@@ -4,36 +4,18 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 import corpus_pipeline
 
+from .prose import prose
+
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def prose(seed, n=60):
-    """Made-up words, different for every seed."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n))
-
-
 def documents(spark, rows):
     return spark.createDataFrame([(i, text, "en", source, None if text is None else len(text)) for i, text, source in rows], COLUMNS)
 
 
-@pytest.fixture
-def folder(spark, tmp_path):
-    """Tables without a usable label, and with one benchmark item."""
-    spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int").write.parquet(
-        f"{tmp_path}/labels.parquet"
-    )
-    spark.createDataFrame([("item", prose("item", 20)), (None, None)], "item_id string, text string").write.parquet(
-        f"{tmp_path}/benchmark.parquet"
-    )
-    return str(tmp_path)
-
-
 def test_one_document_of_each_group_stays_even_if_ids_repeat(spark, folder):
     rows = [(5, prose(1), "a"), (5, prose(2), "a"), (3, prose(2), "b"), (None, prose(2), None), (7, prose(3), "a")]
     rows += [(7, prose(3), "a"), (None, prose(4), "a"), (None, prose(4), "a"), (8, None, None), (9, "", "a")]
