@@ -6,6 +6,9 @@ every stage's result under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,24 @@ from adpulse.llm.common import read_table
 from adpulse.session import stored
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# The columns that the stages read.
+READ = ("doc_id", "text", "source")
+
+
+def with_columns_kept(stage: Stage) -> Stage:
+    """``stage`` over documents whose other columns have reserved names meanwhile, so that no working column replaces one."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        reserved = {name: f"__document_{name}" for name in docs.columns if name not in READ}
+        kept = stage(spark, docs.withColumnsRenamed(reserved), data_dir)
+        return kept.withColumnsRenamed({new: name for name, new in reserved.items()})
+
+    return run_stage
+
+
+@with_columns_kept
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, does not reject."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
@@ -21,6 +42,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 
+@with_columns_kept
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the least id, or one such row if ids repeat or are null."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
@@ -30,12 +52,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return rows.join(others, F.col("__place.row") == F.col("__other"), "left_anti").select(docs.columns)
 
 
+@with_columns_kept
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which benchmark text makes up less than a twentieth."""
     found = decontamination.find_benchmark_text(docs, read_table(spark, data_dir, "benchmark"))
     return found.where(~decontamination.is_contaminated()).select(docs.columns)
 
 
+@with_columns_kept
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their target weights."""
     return mixing.repeat_rows(mixing.mix_sources(docs)).select(docs.columns)
