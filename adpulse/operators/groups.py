@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,9 @@ from adpulse.operators.players import PLAYER
 from adpulse.session import stored
 
 MINUTE = 60_000_000  # microseconds
-# The similarity that two unrelated accounts rarely exceed.
-CHANCE_SIMILARITY = 0.05
+# How often two unrelated accounts have the same minimum hash. Few of their minutes are the same,
+# though many ask for ads just after the daily reset.
+CHANCE_SIMILARITY = 0.01
 # The chance of missing a pair that is just similar enough.
 MISSED = 0.005
 # Accounts of one bucket that a task compares with the whole bucket.
@@ -55,26 +59,53 @@ def account_minutes(ad_requests: DataFrame, min_minutes: int) -> DataFrame:
     return (
         ad_requests.where(F.col(PLAYER).isNotNull() & at.isNotNull())
         .select(PLAYER, ((at - F.pmod(at, F.lit(MINUTE))) / F.lit(MINUTE)).cast("int").alias("minute"))
-        .distinct()
         .groupBy(F.col(PLAYER).alias("account"))
-        .agg(F.collect_list("minute").alias("minutes"))
+        .agg(F.collect_set("minute").alias("minutes"))
         .where(F.size("minutes") >= min_minutes)
     )
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit hashes of unsigned 64-bit numbers."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(29))
+
+
+def band_shape(accounts: int, threshold: float) -> tuple[int, int]:
+    """How many bands, of how many minimum hashes each, find the similar pairs among so many accounts."""
+    rows = max(2, math.ceil(math.log(max(2, accounts)) / -math.log(CHANCE_SIMILARITY)))
+    return math.ceil(math.log(MISSED) / math.log1p(-(threshold**rows))), rows
+
+
+def _bucket_keys(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns accounts with their minutes into ``account``, ``bucket``: one key a band, of ``rows`` minimum hashes."""
+    factors = np.random.default_rng(1).integers(2**63, size=(bands, rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            minutes = batch.column("minutes")
+            starts = minutes.offsets.to_numpy()[:-1] - minutes.offsets[0].as_py()
+            hashes = _mixed(_mixed(minutes.flatten().to_numpy().astype(np.uint64) + np.uint64(1)))
+            for band in range(bands):
+                key = np.full(batch.num_rows, band, dtype=np.uint64)
+                for factor in factors[band]:
+                    key = _mixed(key ^ np.minimum.reduceat(hashes * factor, starts))
+                yield pa.record_batch([batch.column("account"), pa.array(key.view(np.int64))], names=["account", "bucket"])
+
+    return keys
+
+
 def _similar_candidates(accounts: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a`` < ``b`` of accounts that agree on a whole band of minimum hashes.
 
     A band has so many hashes that an account meets few others by chance, however
     many there are, and there are enough bands to miss hardly any similar pair.
     """
-    rows = max(2, math.ceil(math.log(max(2, accounts.count())) / -math.log(CHANCE_SIMILARITY)))
-    bands = math.ceil(math.log(MISSED) / math.log1p(-(threshold**rows)))
-    least = lambda band, i: F.array_min(F.transform("minutes", lambda minute: F.xxhash64(minute, band, F.lit(i))))
-    band_keys = F.transform(
-        F.sequence(F.lit(1), F.lit(bands)), lambda band: F.xxhash64(band, *(least(band, i) for i in range(rows)))
-    )
-    keys = stored(accounts.select("account", F.explode(band_keys).alias("bucket")), "account-buckets")
+    bands, rows = band_shape(accounts.count(), threshold)
+    # A similar pair needs hundreds of hashes of every minute, which only whole arrays are fast enough for.
+    keys = stored(accounts.mapInArrow(_bucket_keys(bands, rows), "account bigint, bucket bigint"), "account-buckets")
     pieces = F.ceil(F.col("n") / F.lit(BUCKET_PIECE)).cast("int")
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket", pieces.alias("pieces"))
     met = keys.join(shared, "bucket")

@@ -104,6 +104,22 @@ def test_co_watching_pairs_equal_all_comparisons(spark, data):
     assert all(group[g] == g for g in group.values())
 
 
+def test_similar_accounts_meet_and_others_rarely_do(spark):
+    # Made-up accounts: each pair has half of its minutes in common, and all accounts have one.
+    rng = np.random.default_rng(4)
+    rows = []
+    for pair in range(2000):
+        minutes = [0, *(int(m) for m in 1 + rng.choice(80_000, 29, replace=False))]
+        rows += [(2 * pair, minutes[:20] + minutes[20:25]), (2 * pair + 1, minutes[:15] + minutes[25:])]
+    accounts = spark.createDataFrame(rows, "account long, minutes array<int>")
+    similar = {(a, a + 1) for a in range(0, 4000, 2)}
+    met = {tuple(r) for r in groups._similar_candidates(accounts, 0.5).collect()}
+    assert len(similar & met) >= 0.985 * len(similar)
+    assert len(met - similar) < 0.02 * 4000**2 / 2
+    # Every account has a key for each band, so their number decides the work.
+    assert groups.band_shape(400_000, 0.5) == (40, 3)
+
+
 def test_long_chains_form_one_group(spark):
     chain = [(i, i + 1) for i in range(1, 70)] + [(100, 101), (100, 102)]
     got = {r.member: r.group_id for r in groups.connected_groups(spark.createDataFrame(chain, "a long, b long")).collect()}
