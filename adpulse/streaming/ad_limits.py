@@ -1,16 +1,17 @@
 """A live list of players who watch more ads in one clock hour than allowed.
 
 The ad log is read as a stream in order of its log dates.  Each player and UTC
-hour has a state of its own, so even the heaviest watcher is spread over many
-tasks.  The state holds the hour's distinct views, because a repeated row must
-not count twice and a late view can come before those already seen.  It is
-removed once the log has moved past the last date on which a view of that hour
+day has a state of its own: most hours of a player have a single view, so states
+of hours would take several times the work, while the heaviest watcher still has
+one for each day.  The state holds the day's distinct views, because a repeated
+row must not count twice and a late view can come before those already seen.  It
+is removed once the log has moved past the last date on which a view of that day
 may still be recorded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,10 +27,15 @@ _ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 _CHANGES = "player_id bigint, hour_start timestamp, exceeded_at timestamp, views bigint"
 
 
+def _hour(time: Column) -> Column:
+    """The beginning of the UTC hour of ``time``."""
+    return F.timestamp_micros(F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(_HOUR_US)))
+
+
 def ad_limit_changes(
     ad_log: DataFrame, path: str, checkpoint: str, limit: int = HOURLY_LIMIT, available_now: bool = True
 ) -> StreamingQuery:
-    """Add to the Parquet table ``path`` every player and hour with over ``limit`` views, again each time one is added.
+    """Add to the Parquet table ``path`` every player and hour with over ``limit`` views, again each time its day gets one.
 
     A date's rows may be split over any number of micro-batches.  Rows without a
     date, player, time or reason, and rows recorded more than
@@ -43,23 +49,32 @@ def ad_limit_changes(
         .where(logged_at <= closes_at)
         .select(
             F.col(PLAYER).alias("player_id"),
-            F.timestamp_micros(seen_at - F.pmod(seen_at, F.lit(_HOUR_US))).alias("hour_start"),
             F.struct("time_utc", L.REASON).alias("view"),
             F.timestamp_millis(logged_at).alias("logged_at"),
             F.timestamp_millis(closes_at).alias("closes_at"),
         )
-        # Hours close as the log dates advance.  The watermark is the lesser of the two, so
+        # Days close as the log dates advance.  The watermark is the lesser of the two, so
         # a view with a time far ahead of its log date closes nothing; the day allowed is for
         # the rest of the newest date, which may follow in the next micro-batch.
         .withWatermark("logged_at", "1 day")
         .withWatermark("closes_at", "1 day")
     )
-    times = F.sort_array(F.transform("seen", lambda view: view["time_utc"]))
+    # A view is the first above its hour's limit if the one ``limit`` places before it is the first of that hour.
+    exceeds = lambda time, i: (_hour(F.get("times", i - limit)) == _hour(time)) & ~_hour(
+        F.get("times", i - limit - 1)
+    ).eqNullSafe(_hour(time))
     changes = (
-        views.groupBy("player_id", "hour_start", "closes_at")
+        views.groupBy("player_id", "closes_at")
         .agg(F.collect_set("view").alias("seen"))
         .where(F.size("seen") > limit)
-        .select("player_id", "hour_start", times[limit].alias("exceeded_at"), F.size("seen").cast("long").alias("views"))
+        .select("player_id", F.sort_array(F.transform("seen", lambda view: view["time_utc"])).alias("times"))
+        .select("player_id", "times", F.explode(F.filter("times", exceeds)).alias("exceeded_at"))
+        .select(
+            "player_id",
+            _hour(F.col("exceeded_at")).alias("hour_start"),
+            "exceeded_at",
+            F.size(F.filter("times", lambda time: _hour(time) == _hour(F.col("exceeded_at")))).cast("long").alias("views"),
+        )
     )
     writer = (
         changes.writeStream.outputMode("update")

@@ -199,3 +199,23 @@ def test_ad_limits_survive_restarts_and_forget_closed_hours(spark):
         assert got == [(1, _ts(D1, 9), minute(D1, 19), 12)]
         # Only the newest hour and the one ahead of its time can still get views.
         assert queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
+def test_ad_limits_hold_for_each_hour_but_keep_one_state_a_day(spark):
+    at = lambda hour, second: _ts(D1, hour) + dt.timedelta(seconds=second)
+    view = lambda hour, second, reason="FREE_TOKENS": Row(D1, 1, at(hour, second), reason, None)
+    # Eleven views up to the last second of an hour, ten in the next, then twelve with two at one moment.
+    files = [
+        [view(9, 3599 - i) for i in range(11)] + [view(10, i) for i in range(10)],
+        [view(12, i) for i in range(11)] + [view(12, 10, "REST_BOOSTER")],
+    ]
+    queries = []
+
+    def start(stream, result, checkpoint):
+        queries.append(ad_limits.ad_limit_changes(stream, result, checkpoint))
+        return queries[-1]
+
+    result = _run_in_steps(spark, start, files, AD_VIEWS_SCHEMA, stream_ad_views, [1, 1])
+    got = sorted(tuple(row) for row in ad_limits.ad_limit_alerts(spark, result).collect())
+    assert got == [(1, _ts(D1, 9), at(9, 3599), 11), (1, _ts(D1, 12), at(12, 10), 12)]
+    assert queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 1
