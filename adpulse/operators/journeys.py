Order and deduplicate a player's ad views in one shuffle

Symptom: placement_transitions moved the ad log twice, once to drop repeated rows and once to put each player's views in order.
Evidence: over 0.09 GB of ad views it shuffled 346 MB, 133 MB for the distinct rows and 212 MB for the ordering.
Fix: repeated rows are neighbours in the order within a sitting, so they are now dropped there, and the rows moved carry fewer columns.
Effect: at 1 GB of input CPU 612 -> 345 s, shuffle 4.06 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 3228 -> 1082 s, shuffle 24.73 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.78 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 617 -> 353 s, shuffle 3.95 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 772 -> 537 MB.

@@ -24,25 +24,30 @@ SITTING_GAP = 30 * MINUTE
 BLOCK = 6 * 60 * MINUTE
 
 
-def _in_sittings(views: DataFrame) -> DataFrame:
+def _in_sittings(views: DataFrame, once: str | None = None) -> DataFrame:
     """``views`` (player, ``at`` in microseconds, ``placement``) with ``next_placement``, NULL where the sitting ends.
 
     A view's successor is at most 30 minutes away, so views are ordered within
     blocks of six hours, each block seeing also the first 30 minutes of the
     next one.  No task holds more than one player's views of such a block.
+    Given the column ``once``, a player's rows that are equal in it and in ``at``
+    are one view: they follow one another, and the last of them stands for all.
     """
     into_block = F.pmod(F.col("at"), F.lit(BLOCK))
     block = F.col("at") - into_block
     seen_from = F.when(into_block <= SITTING_GAP, F.array(block, block - BLOCK)).otherwise(F.array(block))
-    order = Window.partitionBy(PLAYER, "block").orderBy("at", "placement")
-    following = F.lead(F.struct("at", "placement")).over(order)
-    next_placement = F.when(F.col("following.at") - F.col("at") <= SITTING_GAP, F.col("following.placement"))
+    names = ["at", "placement", once] if once else ["at", "placement"]
+    order = Window.partitionBy(PLAYER, "block").orderBy(*names)
+    counted = F.col("at") < F.col("block") + BLOCK
+    if once:
+        repeated = (F.col("following_at") == F.col("at")) & (F.col(f"following_{once}") == F.col(once))
+        counted &= ~F.coalesce(repeated, F.lit(False))
+    in_reach = F.col("following_at") - F.col("at") <= SITTING_GAP
     return (
-        views.withColumn("own_block", block)
-        .withColumn("block", F.explode(seen_from))
-        .withColumn("following", following)
-        .where(F.col("block") == F.col("own_block"))
-        .select(*views.columns, next_placement.alias("next_placement"))
+        views.withColumn("block", F.explode(seen_from))
+        .withColumns({f"following_{name}": F.lead(name).over(order) for name in names})
+        .where(counted)
+        .select(*views.columns, F.when(in_reach, F.col("following_placement")).alias("next_placement"))
     )
 
 
@@ -53,13 +58,10 @@ def _complete_views(ad_views: DataFrame) -> DataFrame:
 
 def placement_transitions(ad_views: DataFrame) -> DataFrame:
     """Per placement: which one is watched next in the same sitting, or that the sitting ends (NULL)."""
-    views = (
-        _complete_views(ad_views)
-        .select(PLAYER, "time_utc", L.REASON)
-        .distinct()
-        .select(PLAYER, F.unix_micros("time_utc").alias("at"), L.placement().alias("placement"))
+    views = _complete_views(ad_views).select(
+        PLAYER, F.unix_micros("time_utc").alias("at"), L.placement().alias("placement"), L.REASON
     )
-    counts = _in_sittings(views).groupBy("placement", "next_placement").agg(F.count(F.lit(1)).alias("views"))
+    counts = _in_sittings(views, once=L.REASON).groupBy("placement", "next_placement").agg(F.count(F.lit(1)).alias("views"))
     share = F.col("views") / F.sum("views").over(Window.partitionBy("placement"))
     return counts.withColumn("share", share)
 

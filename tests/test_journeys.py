@@ -49,6 +49,17 @@ def test_sittings_cross_blocks_and_end_after_thirty_minutes(spark):
     ])
 
 
+def test_repeated_rows_are_one_view_of_a_sitting(spark):
+    ads = _ads(spark, [
+        *[(1, _at(0, 5, 50), reason, usd) for reason in ("X-1", "X-2", "Z") for usd in (0.1, 0.2, None)],  # two featured views, then Z
+        *[(1, _at(0, 6, 10), "A", 0.1)] * 3,  # in two blocks of hours
+        *[(None, _at(0), "A", 0.1)] * 2,
+    ])
+    assert canonical(journeys.placement_transitions(ads).collect()) == canonical([
+        ("VALE", "VALE", 1, 0.5), ("VALE", "Z", 1, 0.5), ("Z", "A", 1, 1.0), ("A", None, 1, 1.0),
+    ])
+
+
 def test_first_purchases_go_to_the_last_placement_before_them(spark):
     paid = lambda p, day, usd, first: dict(
         global_user_id=p, date=_day(day), net_revenue_usd_iap_daily=usd, first_transaction_date_iap=first and _day(first)

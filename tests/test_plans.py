@@ -72,3 +72,8 @@ def test_watcher_filters_reach_the_scan(spark, sample):
 
 def test_repeated_days_are_found_with_one_shuffle(spark, sample):
     assert plan_of(jobs.repeated_player_days(spark, sample)).count(") Exchange") == 1
+
+
+def test_transitions_shuffle_the_ad_log_once(spark, sample):
+    # The other two exchanges move the counts of placement pairs.
+    assert plan_of(jobs.placement_transitions(spark, sample)).count(") Exchange") == 3
