Search a text for personal data only where its signs occur

Symptom: op8_personal_data ran six costly patterns over every text, although most texts have no address or number of that kind.
Evidence: over 0.51 GB of documents it took 373 CPU seconds a GB, almost all of them in the stage that runs the patterns.
Fix: each pattern now runs only on texts that have what any of its matches must contain, such as an @ for e-mail addresses.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 552 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2894 -> 885 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 75 -> 22 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 294 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -31,6 +31,15 @@ PATTERNS = (
     ("email", False, r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]++)++"),
     ("phone", False, r"(?<![0-9A-Za-z+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z.-])"),
 )
+# What a text has if the pattern finds a span in it that holds.  Most texts lack it, and it is far cheaper to look for.
+SIGNS: dict[tuple[str, bool], Callable[[Column], Column]] = {
+    ("email", True): lambda text: text.contains("@"),
+    ("ip", True): lambda text: text.rlike(r"\.[0-9]++\.[0-9]"),
+    ("card", True): lambda text: text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}"),
+    ("phone", True): lambda text: text.contains("+"),
+    ("email", False): lambda text: text.contains("(at") | text.contains("[at"),
+    ("phone", False): lambda text: text.rlike("[0-9]{3}[ .-][0-9]{4}"),
+}
 # Endings of domain names, first digits of card numbers, and words that announce each kind of data.
 DOMAIN_ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu"
 CARD_ISSUERS = "4|5[1-5]|2[2-7]|3[47]|6011|65|35|30|36|38"
@@ -118,7 +127,8 @@ def _matches(text: Column, kind: str, strict: bool, pattern: str) -> Column:
         pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
         return F.when(F.size(found) > 0, _once(pairs, all_spans)).otherwise(none)
 
-    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    found = _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return F.when(SIGNS[kind, strict](text), found).otherwise(none)
 
 
 def candidate_spans(text: Column) -> Column:

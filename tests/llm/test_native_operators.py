@@ -124,6 +124,20 @@ def test_strict_personal_data_is_found_in_place(spark):
     assert pii.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_texts_without_the_sign_of_a_pattern_have_no_span_of_it(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made-up pieces of addresses and numbers, few to a text, so that most texts lack some signs.
+    parts = ["a@b.com", "a (at) b [dot] com", "c[at]d(dot)org", "@", "(at", "1.2.3.4", "10.0", ".7", "4111 1111 1111 1111", "411111111111", "11"]
+    parts += ["+1 229 555 4838", "+", "(229) 555-4838", "229.555.4838", "555-4838", " ", "-", "é"]
+    texts = [*("".join(rng.choice(parts) for _ in range(rng.randrange(6))) for _ in range(1000)), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = lambda: docs.select("doc_id", pii.candidate_spans(F.col("text")).alias("spans")).orderBy("doc_id").collect()
+    found = spans()
+    assert {(s.kind, s.strict) for row in found for s in row.spans or []} == {(pii.KINDS.index(k), strict) for k, strict in pii.SIGNS}
+    monkeypatch.setattr(pii, "SIGNS", dict.fromkeys(pii.SIGNS, lambda text: F.lit(True)))
+    assert spans() == found
+
+
 def test_looser_spans_need_support(spark):
     # Made-up data again.
     texts = [f"please call +1 (229) 555-{i:04d} or mail a{i}@mail.com" for i in range(200)]
