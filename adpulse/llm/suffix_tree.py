@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from adpulse.llm.common import with_arrow_columns
 from adpulse.session import stored
@@ -283,7 +283,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree, key: str = "doc_id") -> DataF
     # A last entry without weight stands for every n-gram that is not held.
     columns = [np.append(held[name].to_numpy(), 0) for name in ("known", "base", "more")]
     shared = docs.sparkSession.sparkContext.broadcast((held["code"].to_numpy(), columns, GramFilter(joined)))
-    totals = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("more", pa.float64())])
+    code, row, *figures = StructType.fromDDL("code long, row long, n_tokens long, held_known long, held_base double, held_more double")
+    schema = StructType([code, row, StructField("of", docs.schema[key].dataType), *figures])
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _Keys()
@@ -315,31 +317,26 @@ def score_texts(docs: DataFrame, tree: SuffixTree, key: str = "doc_id") -> DataF
             rows = batch.column("row").to_numpy()
             # One row for each text, under a key of its own that spreads evenly and is no n-gram's ...
             own = np.fromiter((_key(b" %d" % row) for row in rows), np.int64, len(rows))
-            figures = [pa.array(sizes - 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
-            names = ["row", "of", "code", "totals"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), batch.column(key), pa.array(own), pa.StructArray.from_arrays(figures, fields=list(totals))], names=names
-            )
+            figures = [batch.column(key), *map(pa.array, (sizes - 1, sums[0].astype(np.int64), *sums[1:]))]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(rows), *figures], names=names)
             # ... and one for each of its n-grams that the tree may know and the task does not hold.
             owner, code = np.concatenate(owners), np.concatenate(left)
-            empty = [pa.nulls(len(code), batch.column(key).type), pa.array(code), pa.nulls(len(code), totals)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), *empty], names=names)
+            empty = [pa.nulls(len(code), figure.type) for figure in figures]
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(rows[owner]), *empty], names=names)
 
     rows = docs.select(key, "text").withColumn("row", F.monotonically_increasing_id())
-    kinds = StructType.fromDDL("code long, totals struct<n_tokens: long, n_known: long, base: double, more: double>")
-    of = StructField("of", docs.schema[key].dataType)
-    parts = rows.mapInArrow(run, StructType([StructField("row", LongType()), of, *kinds.fields]))
+    parts = rows.mapInArrow(run, schema)
     summed = parts.join(joined, "code", "left").groupBy("row").agg(
         F.max("of").alias(key),
-        F.max("totals").alias("totals"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("known", "base", "more")),
+        F.sum("n_tokens").alias("n_tokens"),
+        *(F.sum(F.coalesce(name, f"held_{name}")).alias(name) for name in ("known", "base", "more")),
     )
     ten = F.lit(float(np.log(10)))
-    base = F.col("totals.base") + F.col("base") - F.col("totals.n_tokens") * F.lit(tree.log_total)
+    base = F.col("base") - F.col("n_tokens") * F.lit(tree.log_total)
     return summed.select(
         key,
-        F.col("totals.n_tokens").alias("n_tokens"),
-        (F.col("totals.n_known") + F.col("known")).alias("n_known"),
+        "n_tokens",
+        F.col("known").alias("n_known"),
         (base / ten).alias("base_score"),
-        ((base + F.col("totals.more") + F.col("more")) / ten).alias("score"),
+        ((base + F.col("more")) / ten).alias("score"),
     )

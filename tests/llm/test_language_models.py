@@ -85,6 +85,15 @@ def test_joined_and_held_contexts_score_alike(spark, monkeypatch):
         assert [x for row in scores() for x in row] == pytest.approx([x for row in held for x in row])
 
 
+def test_scores_are_summed_without_sorting(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "HELD_GRAMS", 10)
+    tree = suffix_tree.fit_suffix_tree(spark.createDataFrame([(t,) for t in corpus(300)], "text string"))
+    asked = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
+    scored = suffix_tree.score_texts(asked, tree)
+    assert "SortAggregate" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in scored.collect()) == [(0, 1, 1), (1, 3, 3), (1, 3, 3)]
+
+
 def test_empty_training_table(spark):
     tree = suffix_tree.fit_suffix_tree(spark.createDataFrame([], "text string"))
     row = suffix_tree.score_texts(spark.createDataFrame([(1, "x")], "doc_id long, text string"), tree).first()
